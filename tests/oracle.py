@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -19,6 +20,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
