@@ -38,6 +38,20 @@ def score_histogram(df: DataFrame, by: list[str], score: str = "score",
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate so several metrics share one computation.
+
+    The score histogram feeds confusion counts and both levels of the AUC
+    prefix sum; without this, each branch would scan and deduplicate the
+    scored rows again (column pruning makes the branches differ, so Spark
+    cannot reuse the exchange).
+    """
+    from ..session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def logit_bucket(score: Column, per_unit: int) -> Column:
     """A monotone integer bucket of a score, ``per_unit`` buckets per logit unit.
 

@@ -97,7 +97,8 @@ def task_count(n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
 
 
 def training_frame(train: DataFrame, validation: DataFrame | None, key: str = "sample_id",
-                   x: str = "x", y: str = "label", seed: int = 4321) -> DataFrame:
+                   x: str = "x", y: str = "label", seed: int = 4321,
+                   rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Rows (key, x, y, role) hash-partitioned by key and persisted for epochs."""
     parts = [train.select(F.col(key).alias("key"), F.col(x).alias("x"),
                           F.col(y).cast("double").alias("y"), F.lit("train").alias("role"))]
@@ -108,7 +109,7 @@ def training_frame(train: DataFrame, validation: DataFrame | None, key: str = "s
     df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     n = train.count()
     h = F.xxhash64(F.lit(seed), F.col("key"))
-    return df.repartition(task_count(n), h).sortWithinPartitions(h, "role", "x") \
+    return df.repartition(task_count(n, rows_per_task), h).sortWithinPartitions(h, "role", "x") \
         .persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -125,6 +126,8 @@ class MlpConfig:
     min_delta: float = 0.0
     seed: int = 4321
     width: int = 8
+    rows_per_task: int = ROWS_PER_TASK
+    dtype: str = "float64"
 
 
 def _stop_epoch(history: list[tuple[int, float, float]], cfg: MlpConfig) -> bool:
@@ -146,7 +149,7 @@ def train_mlp(frame: DataFrame, cfg: MlpConfig) -> tuple[Net, list[tuple[int, fl
     History rows are (epoch, mean training cross-entropy, mean validation
     cross-entropy), each measured after that epoch without dropout.
     """
-    net = init_net([cfg.width, *cfg.hidden, 1], seed=cfg.seed)
+    net = init_net([cfg.width, *cfg.hidden, 1], seed=cfg.seed, dtype=np.dtype(cfg.dtype))
     opt = Adam.for_net(net, cfg.lr)
     size = len(net.flat())
     history: list[tuple[int, float, float]] = []
@@ -183,8 +186,8 @@ def _epoch_job(frame: DataFrame, net: Net, opt: Adam, cfg: MlpConfig, epoch: int
         pdf = pd.concat(frames, ignore_index=True)
         if len(pdf) == 0:
             return
-        x = _stack(pdf["x"], width)
-        y = pdf["y"].to_numpy(dtype=float)
+        x = _stack(pdf["x"], width).astype(cfg.dtype)
+        y = pdf["y"].to_numpy(dtype=cfg.dtype)
         is_tr = (pdf["role"] == "train").to_numpy()
         p = net.predict(x)[:, 0]
         loss = bce(p, y)

@@ -30,30 +30,36 @@ class Splits:
     rejected: DataFrame
 
     def release(self):
-        for d in (self.train, self.validation, self.test):
+        for d in (self.train, self.validation):
             d.unpersist()
 
 
 def load_splits(spark: SparkSession, folder: str) -> Splits:
-    """Validated train, validation and test rows with vector features, persisted."""
+    """Validated train, validation and test rows with vector features.
+
+    Train and validation rows are persisted because searches fit many
+    models on them; ``release`` drops them once a job is done fitting.
+    """
     usable, rejected = validate_splits(read_table(spark, folder, "feature_splits"))
     vec = C.as_vectors(usable)
     parts = {}
     for name in ("train", "validation", "test"):
-        parts[name] = vec.filter(F.col("split") == F.lit(name)).drop("split") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        parts[name] = vec.filter(F.col("split") == F.lit(name)).drop("split")
+        if name != "test":
+            parts[name] = parts[name].persist(StorageLevel.MEMORY_AND_DISK)
     return Splits(parts["train"], parts["validation"], parts["test"], rejected)
 
 
 def exact_auc(scored: DataFrame) -> float | None:
     """Exact ROC AUC (ties half) of ``score`` against ``label``, as a number."""
-    row = M.auc_from_histogram(M.score_histogram(scored, []), []).first()
+    row = M.auc_from_histogram(M.materialize(M.score_histogram(scored, [])), []).first()
     return None if row is None else row["auc"]
 
 
 def _fit_and_score(spark, folder, kind, params) -> DataFrame:
     s = load_splits(spark, folder)
     model = C.fit(kind, s.train, **params)
+    s.release()
     return C.score(model, s.test)
 
 
@@ -149,8 +155,8 @@ def _trial_frame(spark, res: tuning.SearchResult, names: dict[str, str]) -> Data
 
 def _test_metrics(scored: DataFrame) -> DataFrame:
     """One row: auc, balanced_auc, accuracy, lift, sensitivity, specificity."""
-    hist = M.score_histogram(scored, [])
-    conf = M.confusion(scored, [])
+    hist = M.materialize(M.score_histogram(scored, []))
+    conf = M.confusion_from_histogram(hist, [], 0.5)
     auc = M.auc_from_histogram(hist, []).select("auc")
     return conf.crossJoin(auc).select(
         "auc", M.balanced_accuracy().alias("balanced_auc"), M.accuracy().alias("accuracy"),
@@ -239,6 +245,7 @@ def model_reload_score(spark: SparkSession, folder: str, out_dir: str | None = N
     """Fit logistic regression, save, reload and score test rows with both."""
     s = load_splits(spark, folder)
     model = C.fit("logistic", s.train, **C.LOGISTIC)
+    s.release()
     out_dir = out_dir or scratch_dir(spark, "logistic_model")
     model.write().overwrite().save(out_dir)
     reloaded = LogisticRegressionModel.load(out_dir)

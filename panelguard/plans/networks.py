@@ -27,7 +27,7 @@ from .panel import clean_panels
 SMALL = TR.MlpConfig(hidden=(128, 64), dropout=0.5, l2=0.01, lr=1e-3, batch=32)
 DEEP = TR.MlpConfig(hidden=(128, 64, 32), dropout=0.5, l2=0.01, lr=0.01, batch=32)
 WIDE = TR.MlpConfig(hidden=(1024, 512, 256), dropout=0.5, l2=0.026254263965213388, lr=1e-4,
-                    batch=64, monitor="train", min_delta=1e-4)
+                    batch=64, monitor="train", min_delta=1e-4, rows_per_task=2500, dtype="float32")
 
 
 def saved_networks(spark: SparkSession, folder: str) -> dict[int, tuple[str, Net]]:
@@ -59,7 +59,8 @@ def _with_moments(net: Net, m: MO.Moments) -> Net:
 def _fit_on_extract(spark, folder, cfg: TR.MlpConfig):
     data, m = standardized_splits(spark, folder)
     frame = TR.training_frame(data.filter(F.col("split") == "train"),
-                              data.filter(F.col("split") == "validation"))
+                              data.filter(F.col("split") == "validation"),
+                              rows_per_task=cfg.rows_per_task)
     net, history = TR.train_mlp(frame, cfg)
     frame.unpersist()
     return data, net, history, m
@@ -126,7 +127,7 @@ def load_network(spark: SparkSession, path: str) -> Net:
 
 def _split_metrics(scored: DataFrame) -> DataFrame:
     """Per split: auc, sensitivity, specificity, ppv, npv, accuracy (unrounded)."""
-    hist = M.score_histogram(scored, ["split"])
+    hist = M.materialize(M.score_histogram(scored, ["split"]))
     conf = M.confusion_from_histogram(hist, ["split"], 0.5)
     auc = M.auc_from_histogram(hist, ["split"]).select("split", "auc")
     return conf.join(auc, "split").select(
@@ -136,7 +137,7 @@ def _split_metrics(scored: DataFrame) -> DataFrame:
 
 def _auc_of(net: Net, rows: DataFrame) -> float:
     scored = TR.score_rows(rows, net, "x", 8, keep=["label"])
-    r = M.auc_from_histogram(M.score_histogram(scored, []), []).first()
+    r = M.auc_from_histogram(M.materialize(M.score_histogram(scored, [])), []).first()
     return float("nan") if r is None or r["auc"] is None else float(r["auc"])
 
 
@@ -205,8 +206,8 @@ def wide_net_augmented_report(spark: SparkSession, folder: str, mixture_id: int
     def prep(d: DataFrame) -> DataFrame:
         return MO.standardize(d, mo).withColumn("x", F.array(*[F.col(a) for a in ANALYTES]))
 
-    frame = TR.training_frame(prep(train), None)
     cfg = TR.MlpConfig(**{**WIDE.__dict__, "max_epochs": max_epochs})
+    frame = TR.training_frame(prep(train), None, rows_per_task=cfg.rows_per_task)
     net, _ = TR.train_mlp(frame, cfg)
     frame.unpersist()
     save_network(spark, _with_moments(net, mo), f"{out_dir}/network")

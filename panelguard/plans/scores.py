@@ -26,7 +26,8 @@ def usable_scores(spark: SparkSession, folder: str, split: str | None = None) ->
 
 
 def _hist(spark, folder, by=("run_id",), split=None) -> DataFrame:
-    return M.score_histogram(usable_scores(spark, folder, split), list(by))
+    """The score histogram, materialized once: every metric of a job reads it."""
+    return M.materialize(M.score_histogram(usable_scores(spark, folder, split), list(by)))
 
 
 def run_confusion(spark: SparkSession, folder: str) -> DataFrame:
