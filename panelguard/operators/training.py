@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_code
 from ..functions.random import np_uniform
 from .network import Adam, Net, bce, init_net, sgd_epoch
 
@@ -74,6 +75,7 @@ def apply_net(df: DataFrame, net: Net, in_col: str, out_col: str, width: int) ->
             pdf[out_col] = list(y)
             yield pdf
 
+    ship_code(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -206,6 +208,7 @@ def _epoch_job(frame: DataFrame, net: Net, opt: Adam, cfg: MlpConfig, epoch: int
             out += _chunks(vec)
         yield pd.DataFrame({"chunk": [c for c, _ in out], "vec": [v for _, v in out]})
 
+    ship_code(frame.sparkSession)
     return frame.mapInPandas(run, "chunk int, vec array<double>")
 
 
@@ -233,5 +236,6 @@ def gradient_sum(df: DataFrame, fn: Callable[[pd.DataFrame], tuple[np.ndarray, l
         rows = [(-1, list(map(float, stats)))] + _chunks(np.asarray(grad, dtype=float))
         yield pd.DataFrame({"chunk": [c for c, _ in rows], "vec": [v for _, v in rows]})
 
+    ship_code(df.sparkSession)
     sums = sum_chunks(df.mapInPandas(run, "chunk int, vec array<double>"))
     return _join_chunks(sums), sums.get(-1, np.zeros(0))

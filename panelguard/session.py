@@ -62,3 +62,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint folder for a job's output."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per context.
+
+    Functions run by ``mapInPandas`` are pickled by reference to their
+    module, so executors must be able to import the package. A zip of the
+    package is added with ``addPyFile``, which Spark copies to every node.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_panelguard_zip", None):
+        return
+    import panelguard
+
+    root = os.path.dirname(os.path.abspath(panelguard.__file__))
+    fd, path = tempfile.mkstemp(prefix="panelguard-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._panelguard_zip = path
