@@ -35,7 +35,7 @@ from ..session import ship_code
 from ..functions.random import np_uniform
 from .network import Adam, Net, bce, init_net, sgd_epoch
 
-CHUNK = 65536
+CHUNK = 8192
 ROWS_PER_TASK = 20000
 
 
