@@ -70,7 +70,11 @@ def run_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: ROC AUC from logit-spaced score bins (see metrics module)."""
-    a = M.approx_auc_from_histogram(_hist(spark, folder), ["run_id"])
+    # Rows go straight into bins: one aggregate, no distinct-score table.
+    rows = usable_scores(spark, folder).select(
+        "run_id", "score", (F.col("label") == 1).cast("bigint").alias("n_pos"),
+        (F.col("label") == 0).cast("bigint").alias("n_neg"))
+    a = M.approx_auc_from_histogram(rows, ["run_id"])
     return a.select("run_id", (F.col("n_positive") + F.col("n_negative")).alias("n_rows"), "auc")
 
 
