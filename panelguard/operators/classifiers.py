@@ -22,8 +22,8 @@ from ..functions.columns import call
 
 SEED = 4321
 
-# Presets of the study: the tuned logistic penalty, the tree grid winner,
-# the forest size and the boosted-tree settings.
+# Default parameters: a tuned logistic penalty, a tree grid winner, a forest
+# size and boosted-tree settings.
 LOGISTIC = {"maxIter": 500, "regParam": 1e-5, "elasticNetParam": 0.11513282874291846}
 TREE = {"maxDepth": 4, "maxBins": 16, "maxMemoryInMB": 1024, "seed": SEED}
 FOREST = {"numTrees": 144, "seed": SEED}

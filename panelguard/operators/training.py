@@ -133,7 +133,7 @@ class MlpConfig:
 
 
 def _stop_epoch(history: list[tuple[int, float, float]], cfg: MlpConfig) -> bool:
-    """Keras-style patience: stop once ``patience`` epochs brought no improvement."""
+    """Patience rule: stop once ``patience`` epochs in a row brought no improvement."""
     idx = 2 if cfg.monitor == "validation" else 1
     best, wait = math.inf, 0
     for row in history:
