@@ -8,7 +8,6 @@ sets the exact bounds and validates what it found.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from panelguard.session import scratch_dir, ship_code
 
-#: A table is broadcast only if it was counted and has at most this many rows (of some 40 bytes).
-BROADCAST_ROWS = 200_000
+#: A written table is broadcast only if its counted size is at most this.
+BROADCAST_BYTES = 32 << 20
+ROW_BYTES = 64
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,6 +34,10 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*reversed(columns)).alias("b"))
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if its counted size allows it; else leave a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, listed: Column | None = None) -> DataFrame:
+    """Mark a written table for broadcast if its size allows it; else leave a shuffled join.
+
+    Its size is that of its rows and, if given, of the ``listed`` numbers in each.
+    """
+    rows, numbers = df.agg(F.count("*"), F.sum(F.lit(0) if listed is None else listed)).first()
+    return F.broadcast(df) if ROW_BYTES * rows + 8 * (numbers or 0) <= BROADCAST_BYTES else df
