@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelguard.llm.bytescan import Texts, prefix_hashes, span_hashes, text_runs, window_hashes
-from panelguard.llm.tables import read, row_key, small_side, written
+from panelguard.llm.tables import read, row_key, written
 
 PASSAGE_BYTES = 200
 TRIGGER_BYTES = 64
@@ -168,7 +168,7 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     # Phrases that share a trigger and differ: the dictionary whose suffixes are compared.
     mixed = written(shared.where("not whole").groupBy("row").agg(F.collect_list(F.struct("trigger", "phrase", "start", "passages")).alias("listed")), "mixed")
-    cut = written(docs.join(small_side(mixed, 4 * F.size("listed")), "row").select("row", "text", "listed").mapInArrow(
+    cut = written(docs.join(mixed, "row").select("row", "text", "listed").mapInArrow(
         _cut_out(length), f"trigger bigint, phrase bigint, {ROW}, start int, data binary"), "dictionary")
     dictionary = cut.groupBy("trigger", "phrase").agg(F.count("*").alias("copies"), F.first("data").alias("data"))
     parts = cut.groupBy("trigger").agg(F.ceil(F.count("*") / GROUP_PHRASES).alias("parts"))
@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     keyed = docs.select(row_key("doc_id", "text").alias("row"), "doc_id", "text")
     spans = written(repeated_spans(keyed.select("row", "text"), length), "spans")
-    joined = keyed.join(small_side(spans, F.size("spans")), "row", "left")
+    joined = keyed.join(spans, "row", "left")
     return joined.select("doc_id", "text", "spans").mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
