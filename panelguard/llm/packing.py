@@ -67,27 +67,31 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
     """
     tree, slots, bins = Capacities(capacity), [], 0
     open_bins: dict[int, list[tuple[int, int]]] = defaultdict(list)
+
+    def leave(room: int, first: int, n: int) -> None:
+        if room and n:
+            open_bins[room].append((first, n))
+            tree.add(room, n)
+
     for length in sorted(counts, reverse=True):
         rank, left = 0, counts[length]
         while left:
             room = tree.tightest(length)
             if room is None:
-                # Each new bin takes as many items of this length as it holds.
-                first, n = bins, -(-left // (capacity // length))
-                room, bins = capacity, bins + n
+                room, first, n = capacity, bins, max(1, left // (capacity // length))
+                bins += n
             else:
                 first, n = open_bins[room].pop()
                 tree.add(room, -n)
-            while n and left and room >= length:
-                taken = min(n, left)
-                slots.append((length, rank, taken, first, capacity - room))
-                if taken < n:
-                    open_bins[room].append((first + taken, n - taken))
-                    tree.add(room, n - taken)
-                rank, left, n, room = rank + taken, left - taken, taken, room - length
-            if n and room:
-                open_bins[room].append((first, n))
-                tree.add(room, n)
+            # The tightest bin stays the tightest until it takes no more, so bins are filled one after the other.
+            each = min(room // length, left)
+            filled = min(n, left // each)
+            for layer in range(each):
+                slots.append((length, rank, filled, first, capacity - room + layer * length))
+                rank += filled
+            left -= filled * each
+            leave(room - each * length, first, filled)
+            leave(room, first + filled, n - filled)
     return slots
 
 
