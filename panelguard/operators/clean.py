@@ -13,10 +13,10 @@ from .. import ANALYTES
 from ..functions.columns import all_present, clamp_negative, encode_label, encode_label_signed
 
 
-def select_panel(df: DataFrame, signed: bool = False) -> DataFrame:
-    """Key, the eight analytes in fixed order and the encoded label."""
+def select_panel(df: DataFrame, signed: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key, the eight analytes in fixed order and the encoded label, then the columns ``keep``."""
     label = encode_label_signed("cont") if signed else encode_label("cont")
-    return df.select("sample_id", *ANALYTES, label.alias("label"))
+    return df.select("sample_id", *ANALYTES, label.alias("label"), *keep)
 
 
 def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -28,14 +28,14 @@ def clamp_calcium(df: DataFrame) -> DataFrame:
     return df.withColumn("ca", clamp_negative("ca"))
 
 
-def clean_panel(df: DataFrame, signed: bool = False) -> DataFrame:
+def clean_panel(df: DataFrame, signed: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode, select, clamp negative calcium, drop incomplete rows.
 
     The label is encoded before rows are dropped, so a missing call counts as
     contaminated. Missing calcium stays missing when clamped and drops the row.
     Repeated rows are kept.
     """
-    return drop_incomplete(clamp_calcium(select_panel(df, signed=signed)))
+    return drop_incomplete(clamp_calcium(select_panel(df, signed=signed, keep=keep)))
 
 
 def assemble_features(df: DataFrame, label_type: str = "double") -> DataFrame:

@@ -115,24 +115,25 @@ def approx_auc_from_histogram(hist: DataFrame, by: list[str], per_unit: int = 10
     One aggregate to at most about 70,000 bins per group and a window over
     that small table. The error is at most half the share of
     (positive, negative) pairs that share a bin with different scores; bins
-    are 1/1024 of a logit unit wide (under 0.00025 in probability).
+    are 1/1024 of a logit unit wide (under 0.00025 in probability). ``error``
+    is that bound for each group's own scores.
     """
     keys, h = _keyed(by, hist)
     bins = h.groupBy(*keys, logit_bucket(F.col("score"), per_unit).alias("_b")).agg(
-        F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+        F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"),
+        (F.min("score") < F.max("score")).cast("double").alias("_mixed"))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.withColumn("_before", F.coalesce(F.sum("n_neg").over(w), F.lit(0)))
     dec = "decimal(38,0)"
     twice_u = F.col("n_pos").cast(dec) * (F.lit(2) * F.col("_before") + F.col("n_neg")).cast(dec)
     out = bins.groupBy(*keys).agg(
         F.sum("n_pos").alias("n_positive"), F.sum("n_neg").alias("n_negative"),
-        F.sum(twice_u).alias("_u2"))
-    auc = F.when(
-        (F.col("n_positive") > 0) & (F.col("n_negative") > 0),
-        F.col("_u2").cast("double")
-        / (F.lit(2.0) * F.col("n_positive").cast("double") * F.col("n_negative").cast("double")),
-    )
-    out = out.select(*keys, "n_positive", "n_negative", auc.alias("auc"))
+        F.sum(twice_u).alias("_u2"),
+        F.sum(F.col("_mixed") * F.col("n_pos") * F.col("n_neg")).alias("_close"))
+    pairs = F.lit(2.0) * F.col("n_positive").cast("double") * F.col("n_negative").cast("double")
+    both = (F.col("n_positive") > 0) & (F.col("n_negative") > 0)
+    out = out.select(*keys, "n_positive", "n_negative", F.when(both, F.col("_u2").cast("double") / pairs).alias("auc"),
+                     F.when(both, F.col("_close") / pairs).alias("error"))
     return out if by else out.drop("_all")
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +23,20 @@ from ..sources.splits import validate_splits
 from ..sources.tables import read_table
 
 
+#: Rows of eight numbers that one task of a fit reads; smaller tasks cost more than they save.
+ROWS_PER_PARTITION = 50_000
+
+
 @dataclass
 class Splits:
+    usable: DataFrame
     train: DataFrame
     validation: DataFrame
     test: DataFrame
     rejected: DataFrame
 
     def release(self):
-        for d in (self.train, self.validation):
+        for d in (self.usable, self.train, self.validation):
             d.unpersist()
 
 
@@ -41,13 +47,15 @@ def load_splits(spark: SparkSession, folder: str) -> Splits:
     models on them; ``release`` drops them once a job is done fitting.
     """
     usable, rejected = validate_splits(read_table(spark, folder, "feature_splits"))
-    vec = C.as_vectors(usable)
+    vec = C.as_vectors(usable).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["split"]: r["count"] for r in vec.groupBy("split").count().collect()}
     parts = {}
     for name in ("train", "validation", "test"):
         parts[name] = vec.filter(F.col("split") == F.lit(name)).drop("split")
         if name != "test":
-            parts[name] = parts[name].persist(StorageLevel.MEMORY_AND_DISK)
-    return Splits(parts["train"], parts["validation"], parts["test"], rejected)
+            tasks = max(1, -(-sizes.get(name, 0) // ROWS_PER_PARTITION))
+            parts[name] = parts[name].coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    return Splits(vec, parts["train"], parts["validation"], parts["test"], rejected)
 
 
 def exact_auc(scored: DataFrame) -> float | None:
@@ -96,13 +104,16 @@ def holdout_score(spark: SparkSession, folder: str, maxIter: float = 500,
 
 
 def _objective(kind: str, s: Splits, fixed: dict, integer: tuple[str, ...] = ()):
+    """Validation AUC of a fit, exact (ties half); NaN where a label is missing."""
+    ranked = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    both = s.validation.select("label").distinct().count() == 2
+
     def run(params: dict) -> float:
         p = {**fixed, **params}
         for n in integer:
             p[n] = int(round(p[n]))
         model = C.fit(kind, s.train, **p)
-        auc = exact_auc(C.score(model, s.validation, keep=["label"]))
-        return float("nan") if auc is None else auc
+        return ranked.evaluate(C.score(model, s.validation, keep=["label"])) if both else float("nan")
     return run
 
 
@@ -138,7 +149,7 @@ def logistic_search(spark: SparkSession, folder: str, init_points: int = 5,
     """Bayesian search of the logistic penalties by validation AUC (the log)."""
     s = load_splits(spark, folder)
     res = tuning.bayes_search(_objective("logistic", s, {"maxIter": 500}), LOGISTIC_BOUNDS,
-                              init_points, n_iter)
+                              init_points, n_iter, batch=1)
     s.release()
     return _trial_frame(spark, res, {"regParam": "reg_param", "elasticNetParam": "elastic_net_param"})
 

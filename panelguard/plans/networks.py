@@ -35,12 +35,16 @@ def saved_networks(spark: SparkSession, folder: str) -> dict[int, tuple[str, Net
 
 
 def score_table(spark: SparkSession, folder: str, net_id: int = 602) -> DataFrame:
-    """Score every usable extract row with a saved classifier network."""
+    """Score every usable extract row with a saved classifier network.
+
+    Of several different rows of one sample in one split, the one whose
+    features sort first is scored.
+    """
     _, net = saved_networks(spark, folder)[net_id]
     fs = read_table(spark, folder, "feature_splits")
     ok = (F.size("features") == WIDTH) & F.forall(
         "features", lambda x: x.isNotNull() & ~F.isnan(x))
-    rows = fs.filter(F.col("features").isNotNull() & ok).distinct()
+    rows = fs.filter(F.col("features").isNotNull() & ok).groupBy("sample_id", "split").agg(F.min("features").alias("features"))
     return TR.score_rows(rows, net, "features", 8, keep=["sample_id", "split"])
 
 

@@ -100,28 +100,38 @@ def panel_row_at(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     return order.row_at(clean_panels(spark, folder), n)
 
 
+def identified_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned panels with ``identity``, which tells the results of one sample apart.
+
+    Random order uses it, so that a sample with many results is spread over
+    the whole order.
+    """
+    identity = F.xxhash64("sample_id", "accession", "collected_at", "resulted_at")
+    return clean.clean_panel(raw_panels(spark, folder).withColumn("identity", identity), keep=("identity",))
+
+
 def shuffled_panels(spark: SparkSession, folder: str, seed: int = order.SEED) -> DataFrame:
     """Cleaned panels with a random position 0..N-1 each."""
-    return order.shuffle_rows(clean_panels(spark, folder), seed)
+    return order.shuffle_rows(identified_panels(spark, folder), seed, "identity").drop("identity")
 
 
 def split_panels_two_way(spark: SparkSession, folder: str, seed: int = order.SEED) -> DataFrame:
     """Exactly floor(0.2N) test rows at random, the rest train."""
-    return order.exact_split(clean_panels(spark, folder), order.floor_test, seed)
+    return order.exact_split(identified_panels(spark, folder), order.floor_test, seed, "identity").drop("identity")
 
 
 def split_panels_three_way(spark: SparkSession, folder: str, seed: int = order.SEED,
                            out_dir: str | None = None) -> DataFrame:
     """floor(0.2N) test, floor(0.2N) validation, rest train; written by split."""
     out_dir = out_dir or scratch_dir(spark, "split_three_way")
-    split = order.exact_split(clean_panels(spark, folder), order.floor_test_val, seed)
+    split = order.exact_split(identified_panels(spark, folder), order.floor_test_val, seed, "identity").drop("identity")
     split.write.mode("overwrite").partitionBy("split").parquet(out_dir)
     return spark.read.parquet(out_dir).select("sample_id", *ANALYTES, "label", "split")
 
 
 def split_panels_rounded(spark: SparkSession, folder: str, seed: int = order.SEED) -> DataFrame:
     """round(0.6N) train, round(0.2N) validation, rest test, at random."""
-    return order.exact_split(clean_panels(spark, folder), order.rounded_train_val, seed)
+    return order.exact_split(identified_panels(spark, folder), order.rounded_train_val, seed, "identity").drop("identity")
 
 
 def write_hashed_split(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -32,8 +32,8 @@ def _hist(spark, folder, by=("run_id",), split=None) -> DataFrame:
 
 def run_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: tn, fp, fn, tp of calls ``score > 0.5``."""
-    return M.confusion_from_histogram(_hist(spark, folder), ["run_id"], THRESHOLD) \
-        .select("run_id", "tn", "fp", "fn", "tp")
+    called = usable_scores(spark, folder).withColumn("prediction", call("score", THRESHOLD))
+    return M.confusion(called, ["run_id"]).select("run_id", "tn", "fp", "fn", "tp")
 
 
 def run_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,13 +68,20 @@ def run_auc(spark: SparkSession, folder: str) -> DataFrame:
         .select("run_id", "n_positive", "n_negative", "auc")
 
 
-def run_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run: ROC AUC from logit-spaced score bins (see metrics module)."""
+def run_auc_binned(spark: SparkSession, folder: str, max_error: float = 0.01) -> DataFrame:
+    """Per run: ROC AUC from logit-spaced score bins, within ``max_error`` of the exact value."""
+    def rows_of(runs: DataFrame) -> DataFrame:
+        return usable_scores(spark, folder).join(runs.select("run_id"), "run_id", "left_semi")
+
     # Rows go straight into bins: one aggregate, no distinct-score table.
     rows = usable_scores(spark, folder).select(
         "run_id", "score", (F.col("label") == 1).cast("bigint").alias("n_pos"),
         (F.col("label") == 0).cast("bigint").alias("n_neg"))
-    a = M.approx_auc_from_histogram(rows, ["run_id"])
+    binned = M.approx_auc_from_histogram(rows, ["run_id"])
+    # Runs whose scores lie too close together for the bins are ranked exactly.
+    close = F.coalesce(F.col("error") > max_error, F.lit(False))
+    exact = M.auc_from_histogram(M.score_histogram(rows_of(binned.filter(close)), ["run_id"]), ["run_id"])
+    a = binned.filter(~close).drop("error").unionByName(exact)
     return a.select("run_id", (F.col("n_positive") + F.col("n_negative")).alias("n_rows"), "auc")
 
 

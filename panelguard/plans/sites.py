@@ -1,4 +1,4 @@
-"""Per-site contamination rates of cleaned panels.
+"""Per-site contaminated-panel rates of cleaned panels.
 
 The panel table is reduced to one row per site before it meets the site
 table, so the join is between two tables of site count size and the large
