@@ -13,7 +13,7 @@ upsert exact for rows arriving in any order and however late, needs no
 state store, and makes each batch's write idempotent: a batch replayed after
 a restart overwrites its own folder, and the checkpoint records which
 batches are done, so nothing is lost or counted twice. ``compact`` folds
-the folders into one when they pile up.
+the folders into a base, kept apart from them, when they pile up.
 """
 
 from __future__ import annotations
@@ -88,22 +88,33 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def _compacted(spark: SparkSession, out_dir: str) -> int | None:
+    """The last batch that a finished compaction covers."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/bases/through=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
 def read_flags(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The output table: each sample's latest flag across all batches."""
+    """The output table: each sample's latest flag, from the newest base and the batches after it."""
     batches = spark.read.parquet(f"{out_dir}/batches")
-    return latest_per_sample(batches.drop("batch_id"))
+    through = _compacted(spark, out_dir)
+    if through is None:
+        return latest_per_sample(batches.drop("batch_id"))
+    later = batches.filter(F.col("batch_id") > through).drop("batch_id")
+    return latest_per_sample(spark.read.parquet(f"{out_dir}/bases/through={through}").unionByName(later))
 
 
-def compact(spark: SparkSession, out_dir: str) -> None:
-    """Fold all batch folders into one, written as a new batch folder.
+def compact(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold all batches so far into a new base and return the number of the last one.
 
-    The new folder is numbered above every existing batch; older folders
-    stay and are harmless because the read takes a maximum.
+    Folders of batches up to that number, and older bases, are not read any
+    more. They stay until the owner of ``out_dir`` removes them.
     """
-    batches = spark.read.parquet(f"{out_dir}/batches")
-    top = batches.agg(F.max("batch_id")).first()[0]
-    read_flags(spark, out_dir).write.mode("overwrite").parquet(
-        f"{out_dir}/batches/batch_id={int(top) + 1}")
+    last = spark.read.parquet(f"{out_dir}/batches").agg(F.max("batch_id")).first()[0]
+    if last is not None and last != _compacted(spark, out_dir):
+        read_flags(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/bases/through={last}")
+    return last
 
 
 def flag_panels_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
