@@ -170,8 +170,10 @@ def train_mlp(frame: DataFrame, cfg: MlpConfig) -> tuple[Net, list[tuple[int, fl
             break
         n_tr = stats[1]
         state = _join_chunks(sums) / max(n_tr, 1.0)
+        steps = int(round(state[3 * size]))
+        state = state.astype(cfg.dtype)
         net = net.with_flat(state[:size])
-        opt = Adam(cfg.lr, state[size:2 * size], state[2 * size:3 * size], int(round(state[3 * size])))
+        opt = Adam(cfg.lr, state[size:2 * size], state[2 * size:3 * size], steps)
         epoch += 1
     return net, history
 
