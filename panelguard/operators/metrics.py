@@ -9,11 +9,11 @@ from it without touching the rows again.
 Exact AUC uses the rank-sum identity: with p and n the positive and negative
 counts at a score and c the number of negatives below it,
 AUC = sum(p * (c + n/2)) / (P * N). The running count c comes from a
-two-level prefix sum: scores are cut into logit-spaced ranges (monotone in
-the score, so range order is score order), range totals get a prefix over a
-small table, and only rows of one range share a window. No window spans a
-whole group, so a group with billions of distinct scores is still spread
-over many tasks.
+two-level prefix sum: the histogram is range-partitioned by group and score,
+the totals of its partitions get a prefix over a small table, and only rows
+of one partition share a window. Ranges follow the scores as they are, so
+billions of distinct scores are spread over many tasks however close together
+they lie.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import call, is_present
+from ..session import checkpoint_dir
 
 
 def valid_scores(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -38,18 +39,33 @@ def score_histogram(df: DataFrame, by: list[str], score: str = "score",
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small intermediate so several metrics share one computation.
+def materialize(hist: DataFrame, by: list[str]) -> DataFrame:
+    """Checkpoint a score histogram in ranges of group and score.
 
-    The score histogram feeds confusion counts and both levels of the AUC
-    prefix sum; without this, each branch would scan and deduplicate the
-    scored rows again (column pruning makes the branches differ, so Spark
-    cannot reuse the exchange).
+    It feeds confusion counts and both levels of the AUC prefix sum; without
+    this, each branch would scan and deduplicate the scored rows again (column
+    pruning makes the branches differ, so Spark cannot reuse the exchange).
+    ``_part`` numbers the ranges in order.
     """
-    from ..session import checkpoint_dir
+    checkpoint_dir(hist.sparkSession)
+    ranged = hist.repartitionByRange(*by, "score").withColumn("_part", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
 
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+def counts_below(hist: DataFrame, by: list[str]) -> DataFrame:
+    """Add ``pos_below`` and ``neg_below``: rows of the group with a lower score."""
+    h = hist if "_part" in hist.columns else materialize(hist, by)
+
+    def before(column: str, keys: list[str], order: str) -> Column:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(w), F.lit(0))
+
+    parts = h.groupBy(*by, "_part").agg(F.sum("n_pos").alias("_p"), F.sum("n_neg").alias("_n"))
+    parts = parts.select(*by, "_part", before("_p", by, "_part").alias("_pos"), before("_n", by, "_part").alias("_neg"))
+    return h.join(parts, [*by, "_part"]).select(
+        *by, "score", "n_pos", "n_neg",
+        (F.col("_pos") + before("n_pos", [*by, "_part"], "score")).alias("pos_below"),
+        (F.col("_neg") + before("n_neg", [*by, "_part"], "score")).alias("neg_below"))
 
 
 def logit_bucket(score: Column, per_unit: int) -> Column:
@@ -80,21 +96,9 @@ def auc_from_histogram(hist: DataFrame, by: list[str]) -> DataFrame:
     Returns ``by`` + ``n_positive``, ``n_negative``, ``auc``.
     """
     keys, h = _keyed(by, hist)
-    h = h.withColumn("_b", logit_bucket(F.col("score"), 256))
-    ranges = h.groupBy(*keys, "_b").agg(F.sum("n_neg").alias("_bn"))
-    before_range = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn(
-        "_before_b", F.coalesce(F.sum("_bn").over(before_range), F.lit(0))
-    ).drop("_bn")
-    h = h.join(ranges, [*keys, "_b"])
-    before_score = Window.partitionBy(*keys, "_b").orderBy("score").rowsBetween(
-        Window.unboundedPreceding, -1)
-    h = h.withColumn(
-        "_before", F.col("_before_b") + F.coalesce(F.sum("n_neg").over(before_score), F.lit(0))
-    )
+    h = counts_below(h, keys)
     dec = "decimal(38,0)"
-    twice_u = F.col("n_pos").cast(dec) * (F.lit(2) * F.col("_before") + F.col("n_neg")).cast(dec)
+    twice_u = F.col("n_pos").cast(dec) * (F.lit(2) * F.col("neg_below") + F.col("n_neg")).cast(dec)
     out = h.groupBy(*keys).agg(
         F.sum("n_pos").alias("n_positive"),
         F.sum("n_neg").alias("n_negative"),

@@ -15,6 +15,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import ANALYTES
+from ..functions.columns import all_present, clamp_negative
 from ..operators import classifiers as C
 from ..operators import metrics as M
 from ..operators import tuning
@@ -60,7 +62,7 @@ def load_splits(spark: SparkSession, folder: str) -> Splits:
 
 def exact_auc(scored: DataFrame) -> float | None:
     """Exact ROC AUC (ties half) of ``score`` against ``label``, as a number."""
-    row = M.auc_from_histogram(M.materialize(M.score_histogram(scored, [])), []).first()
+    row = M.auc_from_histogram(M.score_histogram(scored, []), []).first()
     return None if row is None else row["auc"]
 
 
@@ -166,7 +168,7 @@ def _trial_frame(spark, res: tuning.SearchResult, names: dict[str, str]) -> Data
 
 def _test_metrics(scored: DataFrame) -> DataFrame:
     """One row: auc, balanced_auc, accuracy, lift, sensitivity, specificity."""
-    hist = M.materialize(M.score_histogram(scored, []))
+    hist = M.materialize(M.score_histogram(scored, []), [])
     conf = M.confusion_from_histogram(hist, [], 0.5)
     auc = M.auc_from_histogram(hist, []).select("auc")
     return conf.crossJoin(auc).select(
@@ -181,12 +183,13 @@ def _training_report(scored: DataFrame) -> DataFrame:
 
 def _finish(spark, s: Splits, kind: str, params: dict, res: tuning.SearchResult | None,
             out_dir: str | None, trial_names: dict[str, str]) -> DataFrame:
-    """Refit on train, keep the artefacts, return the test metrics row."""
+    """Refit on train, keep model, trials, quarantine and reports, return the test metrics row."""
     out_dir = out_dir or scratch_dir(spark, f"{kind}_report")
     s.rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     if res is not None:
         _trial_frame(spark, res, trial_names).write.mode("overwrite").parquet(f"{out_dir}/trials")
     model = C.fit(kind, s.train, **params)
+    model.write().overwrite().save(f"{out_dir}/model")
     _training_report(C.score(model, s.train, keep=["label"])).write.mode("overwrite") \
         .parquet(f"{out_dir}/training_report")
     test = C.score(model, s.test, keep=["label"])
@@ -209,6 +212,26 @@ def logistic_tuned_report(spark: SparkSession, folder: str, init_points: int = 5
                       F.lit(b["elasticNetParam"]).alias("best_elastic_net_param"))
 
 
+def saved_model_flags(spark: SparkSession, folder: str, model_dir: str) -> DataFrame:
+    """Score and flag every complete raw panel with a saved logistic model."""
+    panels = read_table(spark, folder, "panel_results").withColumn("ca", clamp_negative("ca")).filter(all_present())
+    rows = C.as_vectors(panels.select("sample_id", "resulted_at", F.array(*ANALYTES).alias("features")))
+    scored = C.score(LogisticRegressionModel.load(model_dir), rows, keep=["sample_id", "resulted_at"])
+    return scored.select("sample_id", "resulted_at", "score", (F.col("prediction") == 1).alias("flagged"))
+
+
+def tuned_model_flags(spark: SparkSession, folder: str, init_points: int = 5,
+                      n_iter: int = 50, out_dir: str | None = None) -> DataFrame:
+    """Tune and save a logistic model, then flag all raw panels with the saved copy.
+
+    ``out_dir`` keeps the rejected extract rows, trials, model, reports and flags.
+    """
+    out_dir = out_dir or scratch_dir(spark, "tuned_model")
+    logistic_tuned_report(spark, folder, init_points, n_iter, out_dir)
+    saved_model_flags(spark, folder, f"{out_dir}/model").write.mode("overwrite").parquet(f"{out_dir}/flags")
+    return spark.read.parquet(f"{out_dir}/flags")
+
+
 def tree_grid_report(spark: SparkSession, folder: str, depths=(2, 3, 4, 5, 6, 7, 8),
                      bins=(16, 32, 64), out_dir: str | None = None) -> DataFrame:
     """Grid-search a tree by validation AUC, refit the best, report on test."""

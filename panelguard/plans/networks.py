@@ -131,7 +131,7 @@ def load_network(spark: SparkSession, path: str) -> Net:
 
 def _split_metrics(scored: DataFrame) -> DataFrame:
     """Per split: auc, sensitivity, specificity, ppv, npv, accuracy (unrounded)."""
-    hist = M.materialize(M.score_histogram(scored, ["split"]))
+    hist = M.materialize(M.score_histogram(scored, ["split"]), ["split"])
     conf = M.confusion_from_histogram(hist, ["split"], 0.5)
     auc = M.auc_from_histogram(hist, ["split"]).select("split", "auc")
     return conf.join(auc, "split").select(
@@ -141,7 +141,7 @@ def _split_metrics(scored: DataFrame) -> DataFrame:
 
 def _auc_of(net: Net, rows: DataFrame) -> float:
     scored = TR.score_rows(rows, net, "x", 8, keep=["label"])
-    r = M.auc_from_histogram(M.materialize(M.score_histogram(scored, [])), []).first()
+    r = M.auc_from_histogram(M.score_histogram(scored, []), []).first()
     return float("nan") if r is None or r["auc"] is None else float(r["auc"])
 
 

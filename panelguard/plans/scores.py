@@ -27,7 +27,7 @@ def usable_scores(spark: SparkSession, folder: str, split: str | None = None) ->
 
 def _hist(spark, folder, by=("run_id",), split=None) -> DataFrame:
     """The score histogram, materialized once: every metric of a job reads it."""
-    return M.materialize(M.score_histogram(usable_scores(spark, folder, split), list(by)))
+    return M.materialize(M.score_histogram(usable_scores(spark, folder, split), list(by)), list(by))
 
 
 def run_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +68,28 @@ def run_auc(spark: SparkSession, folder: str) -> DataFrame:
         .select("run_id", "n_positive", "n_negative", "auc")
 
 
+def run_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and distinct score: the rates of calls at or above it, to choose a run's cut."""
+    points = M.counts_below(_hist(spark, folder), ["run_id"])
+    totals = points.groupBy("run_id").agg(F.sum("n_pos").alias("positives"), F.sum("n_neg").alias("negatives"))
+    tp, fp = F.col("positives") - F.col("pos_below"), F.col("negatives") - F.col("neg_below")
+    return points.join(totals, "run_id").select(
+        "run_id", F.col("score").alias("threshold"), tp.alias("tp"), fp.alias("fp"),
+        F.try_divide(tp, "positives").alias("sensitivity"), F.try_divide(fp, "negatives").alias("false_positive_rate"))
+
+
+ROC_CURVE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score) AND label IN (0, 1)),
+h AS (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM s GROUP BY run_id, score),
+c AS (SELECT run_id, score AS threshold,
+  CAST(sum(p) OVER (PARTITION BY run_id ORDER BY score DESC) AS BIGINT) AS tp,
+  CAST(sum(n) OVER (PARTITION BY run_id ORDER BY score DESC) AS BIGINT) AS fp,
+  sum(p) OVER (PARTITION BY run_id) AS all_p, sum(n) OVER (PARTITION BY run_id) AS all_n FROM h)
+SELECT run_id, threshold, tp, fp, CASE WHEN all_p > 0 THEN tp / all_p END AS sensitivity,
+  CASE WHEN all_n > 0 THEN fp / all_n END AS false_positive_rate FROM c
+"""
+
+
 def run_auc_binned(spark: SparkSession, folder: str, max_error: float = 0.01) -> DataFrame:
     """Per run: ROC AUC from logit-spaced score bins, within ``max_error`` of the exact value."""
     def rows_of(runs: DataFrame) -> DataFrame:
@@ -86,7 +108,7 @@ def run_auc_binned(spark: SparkSession, folder: str, max_error: float = 0.01) ->
 
 
 def run_log_loss(spark: SparkSession, folder: str) -> DataFrame:
-    return M.log_loss_from_histogram(_hist(spark, folder), ["run_id"])
+    return M.log_loss_from_histogram(M.score_histogram(usable_scores(spark, folder), ["run_id"]), ["run_id"])
 
 
 def run_positive_counts(spark: SparkSession, folder: str) -> DataFrame:

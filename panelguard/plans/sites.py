@@ -11,10 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import all_present, encode_label
+from .. import ANALYTES
+from ..functions.columns import all_present, clamp_negative, encode_label
 from ..sources.tables import read_table
 
 
+def site_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and month of collection (UTC): mean analytes and flagged share of clean rows, to spot analyzer drift.
+
+    Exact repeats count once. Months are taken from seconds since 1970, so the
+    session's time zone plays no part.
+    """
+    rows = read_table(spark, folder, "panel_results").distinct().withColumn("ca", clamp_negative("ca")).filter(all_present())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("collected_at") / 86_400).cast("int"))
+    return rows.groupBy("site_id", F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_clean"), *[F.avg(a).alias(a) for a in ANALYTES],
+        F.avg(encode_label("cont")).alias("flag_rate"))
+
+
+SITE_DRIFT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM panel_results),
+c AS (SELECT site_id, CAST(date_trunc('month', collected_at) AS DATE) AS month, cont,
+  bun, CASE WHEN ca < 0 THEN 0.0 ELSE ca END AS ca, cl, co2, cret, glu, k, na FROM r
+  WHERE bun IS NOT NULL AND NOT isnan(bun) AND ca IS NOT NULL AND NOT isnan(ca)
+  AND cl IS NOT NULL AND NOT isnan(cl) AND co2 IS NOT NULL AND NOT isnan(co2)
+  AND cret IS NOT NULL AND NOT isnan(cret) AND glu IS NOT NULL AND NOT isnan(glu)
+  AND k IS NOT NULL AND NOT isnan(k) AND na IS NOT NULL AND NOT isnan(na))
+SELECT site_id, month, count(*) AS n_clean, avg(bun) AS bun, avg(ca) AS ca, avg(cl) AS cl, avg(co2) AS co2,
+  avg(cret) AS cret, avg(glu) AS glu, avg(k) AS k, avg(na) AS na,
+  avg(CASE WHEN cont = 'NO' THEN 0.0 ELSE 1.0 END) AS flag_rate
+FROM c GROUP BY site_id, month
+"""
+
+
 def site_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "panel_results").distinct()
     ca = F.when(F.col("ca") < 0, F.lit(0.0)).otherwise(F.col("ca"))

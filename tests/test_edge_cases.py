@@ -126,6 +126,16 @@ def test_exact_auc_matches_pair_count(spark):
     assert abs(approx - got) <= 0.01
 
 
+def test_exact_auc_splits_a_narrow_score_range(spark):
+    # All scores within 0.0002 of each other, every positive above every negative.
+    df = spark.range(20_000).select((0.5 + F.col("id") * 1e-8).alias("score"), (F.col("id") >= 12_000).cast("long").alias("label"))
+    hist = M.materialize(M.score_histogram(df.repartition(8), []), []).cache()
+    assert M.auc_from_histogram(hist, []).first()["auc"] == 1.0
+    wide = M.score_histogram(df, []).repartitionByRange(8, "score").withColumn("_part", F.spark_partition_id()).cache()
+    assert wide.groupBy("_part").count().agg(F.max("count")).first()[0] < 5_000
+    assert M.auc_from_histogram(wide, []).first()["auc"] == 1.0
+
+
 def test_auc_all_tied_and_one_class(spark):
     tied = spark.createDataFrame([(0.3, 0), (0.3, 1), (0.3, 1)], "score double, label long")
     assert M.auc_from_histogram(M.score_histogram(tied, []), []).first()["auc"] == 0.5

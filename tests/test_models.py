@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelguard.plans import models
+from panelguard.plans.panel import clean_panels
 
 
 def _auc_on_test(spark, folder, scored):
@@ -45,3 +46,9 @@ def test_bayes_search_stays_in_bounds(spark, sf0001):
     for r in log:
         assert 1e-5 <= r["reg_param"] <= 1 and 1e-5 <= r["elastic_net_param"] <= 1
     assert sum(r["best"] for r in log) == 1
+
+
+def test_saved_model_flags_every_complete_panel(spark, sf0001):
+    flags = models.tuned_model_flags(spark, sf0001, init_points=2, n_iter=1)
+    assert flags.count() == clean_panels(spark, sf0001).count()
+    assert flags.where("flagged != (score > 0.5) or score not between 0 and 1").count() == 0

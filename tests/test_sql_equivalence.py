@@ -30,6 +30,7 @@ CASES = [
     (scores.run_predictive_values, scores.PREDICTIVE_VALUES_SQL),
     (scores.run_balanced_accuracy, scores.HARD_LABEL_AUC_SQL),
     (scores.run_auc, scores.ROC_AUC_SQL),
+    (scores.run_roc_curve, scores.ROC_CURVE_SQL),
     (scores.run_log_loss, scores.LOG_LOSS_SQL),
     (scores.run_positive_counts, scores.POSITIVE_COUNTS_SQL),
     (scores.threshold_scores, scores.THRESHOLD_SCORE_SQL),
@@ -56,3 +57,9 @@ def test_matches_sql_at_sf001(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_site_drift_matches_sql(spark, sf001, odd):
+    # Means of 64 rows end in a 5 at the seventh place, where rounding to six would depend on the last bit.
+    for folder in (sf001, odd):
+        assert_same(sites.site_drift(spark, folder), duck(folder), sites.SITE_DRIFT_SQL, places=9)
