@@ -14,8 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,8 @@ from panelguard.llm.tables import read, written
 FEATURES = 4096
 #: Labelled documents, per language and on average, that the machines learn from.
 TRAINING_DOCUMENTS = 1_000
+#: Texts whose letter runs a task holds at once.
+HELD_TEXTS = 100
 UNDETERMINED = "und"
 
 #: ISO 639-1 codes of languages that are easily mistaken for each other; any other language is its own family.
@@ -80,8 +80,8 @@ def letter_runs(text: str) -> np.ndarray | None:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low in range(0, len(batch), 500):
-            part = batch.slice(low, 500)
+        for low in range(0, len(batch), HELD_TEXTS):
+            part = batch.slice(low, HELD_TEXTS)
             rows = [letter_runs(text or "") for text in part.column(1).to_pylist()]
             kept = pa.array([r is not None for r in rows])
             yield pa.RecordBatch.from_arrays(
@@ -94,6 +94,10 @@ def train_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS)
     Rows without a language or without letters are ignored. With one language,
     or none, there is nothing to separate and no machine.
     """
+    # Only training needs Spark ML; tasks that load this module for its features do without.
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.functions import array_to_vector
+
     labelled = labelled.where("lang is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
@@ -146,8 +150,8 @@ def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            for low in range(0, len(texts), 500):
-                runs = {low + i: r for i, text in enumerate(texts[low : low + 500]) if (r := letter_runs(text or "")) is not None}
+            for low in range(0, len(texts), HELD_TEXTS):
+                runs = {low + i: r for i, text in enumerate(texts[low : low + HELD_TEXTS]) if (r := letter_runs(text or "")) is not None}
                 if not runs or not families:
                     continue
                 rows = np.array(list(runs))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelguard.llm.tables import read
+from panelguard.llm.tables import prepare, read
 
 Span = tuple[int, int]
 
@@ -161,6 +161,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns with personal data in ``text`` replaced by its kind; null stays null."""
+    prepare(docs.sparkSession)
     names = docs.columns
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,11 +10,21 @@ from panelguard.session import scratch_dir, ship_code
 #: A written table is broadcast only if its counted size is at most this.
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 64
+#: Rows reach Python tasks in batches of about this size, unless the session sets its own limit.
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make Python tasks find this package and get long texts in small batches."""
+    ship_code(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
-    ship_code(spark)
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -24,6 +34,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that outlive any executor, and Python
     work behind ``df`` runs once however often the result is used.
     """
+    prepare(df.sparkSession)
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
