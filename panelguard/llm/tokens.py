@@ -13,9 +13,9 @@ import pyarrow as pa
 from panelguard.llm.bytescan import Texts, byte_class, prefix_hashes, span_hashes, text_runs
 
 #: Distinct words that a task remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 #: Bytes of text encoded together.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 
 #: How a byte-level BPE cuts text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
