@@ -20,9 +20,13 @@ from panelguard.llm.tokens import tokenizer_definition
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
+    """Drop documents in which no language can be told: null texts and texts without letters.
+
+    Texts with letters stay even if too few documents are labelled to name their language.
+    """
     model = train_languages(docs.select("text", "lang"))
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    told = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    return predict_languages(docs, model).where(told).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

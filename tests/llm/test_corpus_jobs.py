@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 import plain
 
+import corpus_pipeline
 from panelguard.llm import decontamination, language, main_text, near_duplicates, packing, personal_data, quality_rules, repeated_text, token_matrices, web_archives
 from panelguard.llm.components import connected_components
 from panelguard.llm.tokens import Encoder, tokenizer_definition
@@ -116,6 +117,12 @@ def test_languages_held_out(spark, sf001):
     assert {(r.lang_pred, r.score) for r in language.predict_languages(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_unlabelled_documents_stay(spark, docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).union(docs.limit(1).selectExpr("-1L", "'12 !'", "null", "null", "null"))
+    kept = corpus_pipeline.keep_languages(spark, unlabelled, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in enumerate(texts) if t and t.strip()] and kept.columns == docs.columns
+
+
 def test_tokens_equal_the_tokenizer(texts):
     from tokenizers import Tokenizer
 
