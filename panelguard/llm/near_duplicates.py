@@ -2,9 +2,10 @@
 
 A document is the set of its distinct five-word shingles. Its HyperMinHash sketch
 splits the hashes of the set over 128 buckets and keeps, per bucket, the least hash
-as a count of leading zeros and ten mantissa bits. Documents that agree on all six
-registers of one of 21 bands are candidates: at a similarity of 0.85, one pair in
-20,000 agrees on none. Groups of candidates are then linked by comparing full sets,
+as a count of leading zeros and ten mantissa bits. Documents that agree on all
+registers of a band are candidates. Bands are as long as the threshold allows: of the
+pairs right at it, at most one in 20,000 agrees on none (21 bands of six registers at
+a similarity of 0.85, 25 of five at 0.8). Groups of candidates are then linked by comparing full sets,
 where the sketch, corrected for chance collisions, only spares comparisons that
 are out of reach of the threshold.
 """
@@ -25,7 +26,8 @@ from panelguard.llm.tables import read, row_key, small_side, written
 
 SHINGLE_WORDS = 5
 BUCKETS, MANTISSA_BITS = 128, 10
-BANDS, BAND_REGISTERS = 21, 6
+#: Share of pairs at the threshold that may agree on no band.
+MISSED_PAIRS = 1 / 20_000
 #: Documents and shingles that one linking task compares; larger candidate groups are split into pairs of blocks.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 4_000, 4_000_000
 
@@ -94,21 +96,34 @@ def chance_collision(n: float, m: float) -> float:
     return float((within(n) * within(m)).sum() / 2**MANTISSA_BITS)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(shingle_sets(batch.column(2)))
-        full = [i for i, s in enumerate(sets) if len(s)]
-        values = registers([sets[i] for i in full])
-        factors = mix(np.arange(BANDS * BAND_REGISTERS, dtype=np.uint64) + np.uint64(99)) | np.uint64(1)
-        parts = (values[:, : BANDS * BAND_REGISTERS] + np.uint64(1)) * factors
-        keys = mix(parts.reshape(len(full), BANDS, BAND_REGISTERS).sum(2, dtype=np.uint64)).view(np.int64)
-        bands: list = [None] * len(sets)
-        node: list = [None] * len(sets)
-        for i, k in zip(full, keys):
-            bands[i], node[i] = k, node_of(sets[i])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(node, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["row", "doc_id", "n_shingles", "node", "bands"])
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and registers in each: the longest that miss no more than MISSED_PAIRS at the threshold."""
+    for length in range(BUCKETS, 1, -1):
+        if (1 - (percent / 100) ** length) ** (BUCKETS // length) <= MISSED_PAIRS:
+            return BUCKETS // length, length
+    return BUCKETS, 1
+
+
+def _sketch(percent: int):
+    n_bands, length = banding(percent)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(2)))
+            full = [i for i, s in enumerate(sets) if len(s)]
+            values = registers([sets[i] for i in full])
+            factors = mix(np.arange(n_bands * length, dtype=np.uint64) + np.uint64(99)) | np.uint64(1)
+            parts = (values[:, : n_bands * length] + np.uint64(1)) * factors
+            keys = mix(parts.reshape(len(full), n_bands, length).sum(2, dtype=np.uint64)).view(np.int64)
+            bands: list = [None] * len(sets)
+            node: list = [None] * len(sets)
+            for i, k in zip(full, keys):
+                bands[i], node[i] = k, node_of(sets[i])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(node, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["row", "doc_id", "n_shingles", "node", "bands"])
+
+    return sketch
 
 
 def node_of(shingles: np.ndarray) -> bytes:
@@ -188,7 +203,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     text; a null doc_id is never a component_id if another id is there.
     """
     docs = docs.select(row_key("doc_id", "text").alias("row"), "doc_id", "text")
-    sketched = written(docs.mapInArrow(_sketch, "row struct<a: bigint, b: int>, doc_id bigint, n_shingles bigint, node binary, bands array<bigint>"), "sketches")
+    sketched = written(docs.mapInArrow(_sketch(percent), "row struct<a: bigint, b: int>, doc_id bigint, n_shingles bigint, node binary, bands array<bigint>"), "sketches")
     nodes = written(
         sketched.where("node is not null").groupBy("node").agg(
             F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")), "nodes")

@@ -63,6 +63,18 @@ def test_near_duplicates(docs, texts):
     assert near_duplicates.near_duplicates(empty(docs)).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark, docs, texts):
+    want = set(plain.near_groups(dict(enumerate(texts)), 80).values())
+    assert len(want) < len(set(plain.near_groups(dict(enumerate(texts))).values()))
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == want
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95, 100])
+def test_bands_miss_few_pairs_at_the_threshold(percent):
+    bands, length = near_duplicates.banding(percent)
+    assert bands * length <= near_duplicates.BUCKETS and (1 - (percent / 100) ** length) ** bands <= 1 / 20_000
+
+
 def test_links_across_blocks(docs, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
