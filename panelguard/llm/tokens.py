@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -65,14 +66,16 @@ def piece_starts(texts: Texts) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes batches of texts; names of special tokens in a text are ordinary text."""
+    """Encodes batches of texts; where a text holds the name of an added token, it has that token's id."""
 
     def __init__(self, definition: str):
         import tiktoken
 
         model = json.loads(definition)
-        special, names = {t["content"] for t in model["added_tokens"]}, _byte_names()
-        ranks = {bytes(names[c] for c in word): i for word, i in model["model"]["vocab"].items() if word not in special}
+        added, names = {t["content"]: t["id"] for t in model["added_tokens"]}, _byte_names()
+        ranks = {bytes(names[c] for c in word): i for word, i in model["model"]["vocab"].items() if word not in added}
+        self._added = {word.encode(): i for word, i in added.items()}
+        self._added_names = re.compile(b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or b"(?!)")
         self._bpe = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
@@ -81,15 +84,25 @@ class Encoder:
         self._pool = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        found = [self._bpe.encode_ordinary(w.decode()) for w in words]
+        found = [[self._added[w]] if w in self._added else self._bpe.encode_ordinary(w.decode()) for w in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         at = len(self._pool) + np.cumsum(sizes) - sizes
         self._pool = np.concatenate([self._pool, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))])
         place = np.searchsorted(self._hashes, hashes)
         self._hashes, self._at, self._sizes = (np.insert(a, place, b) for a, b in ((self._hashes, hashes), (self._at, at), (self._sizes, sizes)))
 
+    def _piece_starts(self, texts: Texts) -> np.ndarray:
+        """Piece starts with every added token as a piece of its own, without pieces that begin inside one."""
+        starts, data = piece_starts(texts), texts.data.tobytes()
+        if not self._added_names.search(data):
+            return starts
+        rows = zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())
+        spans = np.array([m.span() for low, high in rows for m in self._added_names.finditer(data, low, high)], np.int64).reshape(-1, 2)
+        within = np.searchsorted(spans[:, 0], starts, "left") > np.searchsorted(spans[:, 1], starts, "right")
+        return np.union1d(starts[~within], spans[spans < len(data)])
+
     def encode_run(self, texts: Texts) -> Encoded:
-        starts = piece_starts(texts)
+        starts = self._piece_starts(texts)
         ends = np.append(starts[1:], len(texts.data))[: len(starts)]
         hashes = span_hashes(prefix_hashes(texts.data), starts, ends)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)

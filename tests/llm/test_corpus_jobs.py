@@ -140,10 +140,10 @@ def test_tokens_equal_the_tokenizer(texts):
 
     definition, draw = tokenizer_definition(), random.Random(2)
     odd = ["".join(draw.choices([" ", " ", "a", "B", "é", "\n", " ", "　", "1", "'s", "!", "\t", "語", "\x1f", "\x85", "«"], k=12)) for _ in range(800)]
-    column = [t or "" for t in texts] + odd + ["<|endoftext|> a"]
-    plain_tokenizer = Tokenizer.from_str(definition)
-    plain_tokenizer.encode_special_tokens = True
-    want = [e.ids for e in plain_tokenizer.encode_batch(column, add_special_tokens=False)]
+    named = ["".join(draw.choices(["<|endoftext|>", "<|endo", "ftext|>", " ", "  ", "a", "é", "\n", "1", "!", "\u3000"], k=8)) for _ in range(800)]
+    column = [t or "" for t in texts] + odd + ["<|endoftext|> a", "<|endo", "ftext|>", "<|endoftext|>"] + named
+    want = [e.ids for e in Tokenizer.from_str(definition).encode_batch(column, add_special_tokens=False)]
+    assert [50256] in want
     assert [r.ids[a:b].tolist() for r in Encoder(definition).encode(pa.array(column)) for a, b in zip(r.offsets, r.offsets[1:])] == want
 
 
