@@ -30,6 +30,8 @@ ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\
 
 #: Elements without text for readers, elements without an end tag, and elements that don't end a block.
 SILENT = frozenset("script style template noscript head title svg math iframe object textarea select canvas audio video".split())
+#: Silent elements whose content is no mark-up: only their own end tag ends them.
+RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in ("script", "style", "title", "textarea", "iframe")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
@@ -80,8 +82,13 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for match in MARKUP.finditer(page):
+    after = 0
+    while match := MARKUP.search(page, after):
         closing, name, attributes = match.groups()
+        after = match.end()
+        if name and not closing and name.lower() in RAW_ENDS and not attributes.endswith("/"):
+            end = RAW_ENDS[name.lower()].search(page, after)
+            after = end.start() if end else len(page)
         if silent:
             if closing and name.lower() == silent:
                 silent, at = "", match.end()

@@ -245,3 +245,12 @@ def test_main_text(spark, sf001):
     table = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id bigint, url string, html string")
     got = [r.text for r in main_text.main_texts(table, field).orderBy("page_id").collect()]
     assert got == [want, want, "", "", "", ""] or got[:4] == [want, want, "", ""] and got[5] == ""
+
+
+@pytest.mark.parametrize("raw", [
+    "<script>for(i=0;i<n;i++){go(i)}</script>", "<SCRIPT type='a'>if (a<b) x = \"</p>'\";</Script >", "<script><!-- go(i)</script>", "<style>a::before{content:'<b'}</style>",
+    "<title>When i<n</title>", "<svg><style>a<b</style></svg>", "<script src='x'/>", "<template><script>i<n</script></template>"])
+def test_scripts_end_at_their_end_tag(raw):
+    page = f"<html><head>{raw}</head><body><article><p>One.</p>{raw}<p>Two.</p></article></body></html>"
+    assert [(b.text, b.within) for b in main_text.page_blocks(page)] == [("One.", 1), ("Two.", 1)]
+    assert main_text.page_blocks("<p>One.</p><script>i<n") == main_text.page_blocks("<p>One.</p>")
