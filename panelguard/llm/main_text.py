@@ -43,6 +43,11 @@ OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
     "login menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words for surroundings in which no article begins, like an aside, and words that make a name tell of a page's layout or topic instead.
+ASIDE_WORDS = frozenset("comment comments complementary disqus recommended related replies respond".split())
+PROPERTY_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
+#: What surrounds a block: the article, other text, or other text in which no article begins.
+ARTICLE, OTHER, ASIDE = 1, -1, -2
 
 FEATURES = ("always", "in_article", "in_other", "paragraph", "heading", "item", "linked", "short", "medium", "long", "sentence", "first", "last")
 
@@ -56,15 +61,26 @@ class Block(NamedTuple):
     linked: float
 
 
-def _role(tag: str, attributes: str, within_article: bool) -> int:
-    if tag in OTHER_TAGS or tag == "header" and not within_article:
-        return -1
+def _role(tag: str, attributes: str, within: int, nested: bool) -> int:
+    """What an element makes of its content, 0 if nothing new; ``nested`` tells whether it lies in an article element."""
+    if within == ASIDE or tag == "aside":
+        return ASIDE
+    if tag in OTHER_TAGS or tag == "header" and within != ARTICLE:
+        return OTHER
     if tag in ("body", "html"):
         return 0
-    words = {w for value in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", "".join(value).lower())} if attributes else set()
+    # Class words of an article often name its topic or layout; only one inside another can be a comment or a teaser.
+    if tag in ARTICLE_TAGS and not nested:
+        return ARTICLE
+    names = [set(re.split(r"[^a-z]+", name)) for value in ATTRIBUTE.findall(attributes) for name in "".join(value).lower().split()] if attributes else []
+    if any(name & ASIDE_WORDS and not name & PROPERTY_WORDS or name == {"sidebar"} for name in names):
+        return ASIDE
+    if tag in ARTICLE_TAGS:
+        return ARTICLE
+    words = set().union(*names)
     if words & OTHER_WORDS:
-        return -1
-    return int(tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS))
+        return OTHER
+    return ARTICLE if words & ARTICLE_WORDS else 0
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -78,7 +94,7 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
             tag = next((t for t, _ in reversed(stack) if t not in INLINE), "")
-            blocks.append(Block(text, tag, stack[-1][1], min(1.0, linked / len(text))))
+            blocks.append(Block(text, tag, max(OTHER, stack[-1][1]), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -118,7 +134,8 @@ def page_blocks(page: str) -> list[Block]:
             if name in ("p", "li", "b", "a") and stack[-1][0] == name:
                 stack.pop()
             within = stack[-1][1]
-            stack.append((name, _role(name, attributes, within == 1) or within))
+            nested = name in ARTICLE_TAGS and any(t == "article" for t, _ in stack)
+            stack.append((name, _role(name, attributes, within, nested) or within))
     if not silent and at < len(page):
         parts.append(page[at:])
     end_block()

@@ -254,3 +254,18 @@ def test_scripts_end_at_their_end_tag(raw):
     page = f"<html><head>{raw}</head><body><article><p>One.</p>{raw}<p>Two.</p></article></body></html>"
     assert [(b.text, b.within) for b in main_text.page_blocks(page)] == [("One.", 1), ("Two.", 1)]
     assert main_text.page_blocks("<p>One.</p><script>i<n") == main_text.page_blocks("<p>One.</p>")
+
+
+@pytest.mark.parametrize("opening", [
+    '<article class="post category-social">', '<article class="has-sidebar">', '<main class="content share">', '<div class="layout has-comments"><article class="promo">',
+    '<form id="page"><article>', '<main><article class="post social">', '<div class="sidebar-right"><article>'])
+def test_class_words_leave_the_article(opening):
+    assert [b.within for b in main_text.page_blocks(f"<body>{opening}<p>Text.</p>")] == [1]
+
+
+@pytest.mark.parametrize("around", ['<section id="comments">', '<div class="post-comments">', "<aside>", '<div class="related-posts">', '<div class="sidebar">', '<article class="comment">'])
+@pytest.mark.parametrize("inner", ["<article>", '<div class="post">', "<main>"])
+def test_no_article_begins_in_comments_or_asides(around, inner):
+    end = lambda tag: f"</{tag[1:-1].split()[0]}>"
+    page = f"<body><article><p>Text.</p>{around}<div>{inner}<p>Other.</p>{end(inner)}</div>{end(around)}<p>More.</p></article>"
+    assert [(b.text, b.within) for b in main_text.page_blocks(page)] == [("Text.", 1), ("Other.", -1), ("More.", 1)]
