@@ -9,7 +9,6 @@ apart do.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,7 +28,8 @@ COUNTERS = 64
 #: Distances held at once, and letters of words handled at once.
 _CELLS, _LETTERS = 1 << 22, 1 << 20
 
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: Latin-1 bytes of letters, A-Z in lower case; everything else parts runs.
+_RUN_BYTES = bytes(c if c >= 0xC0 or c < 128 and chr(c).isalpha() else 32 for c in range(256)).lower()
 LINKS = "word string, near string, near_n bigint"
 
 
@@ -38,17 +38,14 @@ def letter_runs(documents: DataFrame, least: int = LEAST_LETTERS) -> DataFrame:
 
     Returns (doc_id, word, n), one row per word of a document. Null texts have no words.
     """
-    runs = re.compile(f"[A-Za-zÀ-ÿ]{{{least},}}")
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner: list[int] = []
             words: list[str] = []
             times: list[int] = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                counts: Counter[str] = Counter()
-                for word, n in Counter(runs.findall(text or "")).items():
-                    counts[word if word.islower() else word.translate(_LOWER)] += n
+                runs = Counter((text or "").encode("latin-1", "replace").translate(_RUN_BYTES).split())
+                counts = {run.decode("latin-1"): n for run, n in runs.items() if len(run) >= least}
                 owner += [row] * len(counts)
                 words += counts
                 times += counts.values()
