@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelguard.llm.bytescan import Texts, prefix_hashes, span_hashes, text_runs, window_hashes
@@ -163,6 +163,8 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """
     counted = docs.mapInArrow(_parse(length, False), "trigger bigint, phrase bigint").groupBy("trigger").agg(
         F.count("*").alias("n"), (F.min("phrase") == F.max("phrase")).alias("whole")).where("n > 1").drop("n")
+    # Both sides of this join and the last one are written, so that Spark may split the rows of a frequent trigger or phrase.
+    counted = written(counted, "triggers")
     parse = docs.mapInArrow(_parse(length, True), f"trigger bigint, phrase bigint, {ROW}, start int, passages int")
     shared = written(parse.join(counted, "trigger"), "phrases")
 
@@ -170,19 +172,31 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     mixed = written(shared.where("not whole").groupBy("row").agg(F.collect_list(F.struct("trigger", "phrase", "start", "passages")).alias("listed")), "mixed")
     cut = written(docs.join(mixed, "row").select("row", "text", "listed").mapInArrow(
         _cut_out(length), f"trigger bigint, phrase bigint, {ROW}, start int, data binary"), "dictionary")
-    dictionary = cut.groupBy("trigger", "phrase").agg(F.count("*").alias("copies"), F.first("data").alias("data"))
-    parts = cut.groupBy("trigger").agg(F.ceil(F.count("*") / GROUP_PHRASES).alias("parts"))
+    dictionary = written(cut.groupBy("trigger", "phrase").agg(F.count("*").alias("copies"), F.first("data").alias("data")), "distinct-phrases")
+    parts = dictionary.groupBy("trigger").agg(F.ceil(F.count("*") / GROUP_PHRASES).alias("parts"))
     dealt = dictionary.join(parts, "trigger").mapInArrow(
         _deal(length), "trigger bigint, part bigint, phrase bigint, copies bigint, data binary, hashes binary, places binary")
     found = dealt.groupBy("trigger", "part").applyInArrow(_compare(length), "trigger bigint, phrase bigint, first int, last int")
 
+    found = written(found.groupBy("trigger", "phrase").agg(_joined(F.array_sort(F.collect_list(F.struct("first", "last")))).alias("stretches")), "stretches")
+
     span = lambda start, passages: F.array(start, start + passages - 1 + length)
     whole = shared.where("whole").select("row", span(F.col("start"), F.col("passages")).alias("span"))
     partly = cut.select("row", "trigger", "phrase", "start").join(found, ["trigger", "phrase"]).select(
-        "row", span(F.col("start") + F.col("first"), F.col("last") - F.col("first")).alias("span"))
+        "row", F.flatten(F.transform("stretches", lambda s: span(F.col("start") + s["first"], s["last"] - s["first"]))).alias("span"))
     return whole.unionByName(partly).groupBy("row").agg(F.flatten(F.collect_list("span")).alias("spans"))
 
 
+def _joined(stretches: Column) -> Column:
+    """Sorted stretches (first, last) with those that touch joined; the parts of a trigger find them piece by piece."""
+    def add(done: Column, new: Column) -> Column:
+        before = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(before["first"].alias("first"), new["last"].alias("last"))
+        return F.when(before["last"] >= new["first"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(new)))
+
+    return F.aggregate(stretches, F.expr("array() :: array<struct<first: int, last: int>>"), add)
+
+
 def kept_parts(text: str | None, spans: list[int] | None) -> tuple[int, int, int, bytes]:
     """A text's bytes, removed bytes and removed stretches, and what remains."""
     data = (text or "").encode("utf-8")
