@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,13 +26,16 @@ from panelguard.llm.tables import read
 TRAINING_PAGES = 200
 TRAINING_STEPS = 150
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Every piece matches from its first character on, at worst up to the page's end, so that broken pages take no longer than others.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"
+    r"((?:=\s*\"[^\"]*+(?:\"|\Z)|=\s*'[^']*+(?:'|\Z)|[^>])*+)(>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements without text for readers, elements without an end tag, and elements that don't end a block.
 SILENT = frozenset("script style template noscript head title svg math iframe object textarea select canvas audio video".split())
 #: Silent elements whose content is no mark-up: only their own end tag ends them.
-RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in ("script", "style", "title", "textarea", "iframe")}
+RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "title", "textarea", "iframe")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
@@ -41,7 +45,7 @@ ARTICLE_WORDS = frozenset("article articlebody main post entry story content".sp
 OTHER_TAGS = frozenset("nav footer aside form button menu dialog".split())
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
-    "login menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related replies reply respond search share sharing "
+    "login menu modal nav navbar navigation newsletter notice notices alert pagination popup promo promoted recommended related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: Words for surroundings in which no article begins, like an aside, and words that make a name tell of a page's layout or topic instead.
 ASIDE_WORDS = frozenset("comment comments complementary disqus recommended related replies respond".split())
@@ -86,34 +90,43 @@ def _role(tag: str, attributes: str, within: int, nested: bool) -> int:
 def page_blocks(page: str) -> list[Block]:
     """The leaf blocks of a page in order; runs of white space are one space and blank blocks are left out."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int]] = [("", 0)]
+    # Open elements: name, what surrounds their content, and the closest one that is a block.
+    stack: list[tuple[str, int, str]] = [("", 0, "")]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
-    linked, at, silent = 0, 0, ""
+    linked, at, after, silent = 0, 0, 0, ""
 
     def end_block() -> None:
         nonlocal linked
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            tag = next((t for t, _ in reversed(stack) if t not in INLINE), "")
-            blocks.append(Block(text, tag, max(OTHER, stack[-1][1]), min(1.0, linked / len(text))))
+            blocks.append(Block(text, stack[-1][2], max(OTHER, stack[-1][1]), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
-    after = 0
     while match := MARKUP.search(page, after):
-        closing, name, attributes = match.groups()
+        closing, name, attributes, end = match.groups()
         after = match.end()
+        if name and not end:
+            # A quote is open to the end of the page: the tag ends at its first ">", or else is text.
+            after = page.find(">", match.start()) + 1
+            if not after:
+                break
+            attributes = page[match.start(3) : after - 1]
         if name and not closing and name.lower() in RAW_ENDS and not attributes.endswith("/"):
-            end = RAW_ENDS[name.lower()].search(page, after)
-            after = end.start() if end else len(page)
+            ended = RAW_ENDS[name.lower()].search(page, after)
+            content = ended.start() if ended else len(page)
+        else:
+            content = after
         if silent:
             if closing and name.lower() == silent:
-                silent, at = "", match.end()
+                silent, at = "", after
+            after = content
             continue
         if match.start() > at:
             parts.append(page[at : match.start()])
-            if any(t == "a" for t, _ in stack[-3:]):
+            if any(t == "a" for t, _, _ in stack[-3:]):
                 linked += match.start() - at
-        at = match.end()
+        at, after = after, content
         if not name:
             continue
         name = name.lower()
@@ -122,20 +135,20 @@ def page_blocks(page: str) -> list[Block]:
         if name == "br":
             parts.append(" ")
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
                     break
         elif name in SILENT:
-            silent = "" if attributes.endswith("/") else name
-            if name == "head":
-                silent = ""
+            silent = "" if attributes.endswith("/") or name == "head" else name
         elif name not in VOID:
             if name in ("p", "li", "b", "a") and stack[-1][0] == name:
-                stack.pop()
-            within = stack[-1][1]
-            nested = name in ARTICLE_TAGS and any(t == "article" for t, _ in stack)
-            stack.append((name, _role(name, attributes, within, nested) or within))
+                opened[stack.pop()[0]] -= 1
+            _, within, block = stack[-1]
+            role = _role(name, attributes, within, name in ARTICLE_TAGS and opened["article"] > 0)
+            stack.append((name, role or within, block if name in INLINE else name))
+            opened[name] += 1
     if not silent and at < len(page):
         parts.append(page[at:])
     end_block()
@@ -143,13 +156,23 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of 0/1 features per block."""
+    """One row of 0/1 features per block, of its surroundings (the first three) and of its own tag and text."""
     rows = [(
         1, b.within == 1, b.within == -1, b.tag == "p", b.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), b.tag in ("li", "td", "dt", "dd"), b.linked > 0.5,
         len(b.text) < 30, 30 <= len(b.text) < 120, len(b.text) >= 120, b.text[-1] in ".!?…\"”»", i == 0, i == len(blocks) - 1) for i, b in enumerate(blocks)]
     return np.array(rows, np.float32).reshape(-1, len(FEATURES))
 
 
+def judged_features(features: np.ndarray) -> np.ndarray:
+    """The features that count: where mark-up tells what surrounds a block, its own tag and text do not.
+
+    A list, table or quotation in an article so stays as surely as a paragraph, and a
+    notice in its midst goes however it is worded.
+    """
+    told = features[:, 1:3].any(1)
+    return np.where(told[:, None] & (np.arange(len(FEATURES)) > 2), np.float32(0), features)
+
+
 class Field(NamedTuple):
     """Weights for "belongs to the article": of features, and of moving from label i to label j."""
 
@@ -226,7 +249,8 @@ def learn_field(pages: DataFrame, most: int = TRAINING_PAGES) -> Field:
 
     Of every four, one is shown with a notice, worded like the article, in its
     midst, one without the article's mark-up, one without that of its
-    surroundings and one without either.
+    surroundings and one without either. On pages without the article's mark-up every
+    third of its paragraphs is shown as an item of a list or table.
     """
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html")
     drawn = marked.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(most).select("html")
@@ -240,9 +264,12 @@ def learn_field(pages: DataFrame, most: int = TRAINING_PAGES) -> Field:
             notice[1:3] = 0, 1
             middle = inside[len(inside) // 2]
             features[i], labels[i] = np.insert(page, middle, notice, 0), np.insert(label, middle, 0)
+        if i % 2:
+            listed = inside[i % 3 :: 3]
+            page[listed, 5], page[listed, 3] = np.maximum(page[listed, 3], page[listed, 5]), 0
         page[:, [1] * (i % 4 in (1, 3)) + [2] * (i % 4 in (2, 3))] = 0
     full = [i for i, page in enumerate(features) if len(page)]
-    return train_field([features[i] for i in full], [labels[i] for i in full])
+    return train_field([judged_features(features[i]) for i in full], [labels[i] for i in full])
 
 
 def main_texts(pages: DataFrame, field: Field) -> DataFrame:
@@ -256,7 +283,7 @@ def main_texts(pages: DataFrame, field: Field) -> DataFrame:
             texts = []
             for page in batch.column(2).to_pylist():
                 blocks = page_blocks(page or "")
-                texts.append("\n".join(b.text for b, keep in zip(blocks, decode(block_features(blocks), field)) if keep))
+                texts.append("\n".join(b.text for b, keep in zip(blocks, decode(judged_features(block_features(blocks)), field)) if keep))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return pages.select("page_id", "url", "html").mapInArrow(extract, "page_id bigint, url string, text string")
