@@ -20,6 +20,7 @@ from ..functions.columns import all_present, clamp_negative
 from ..operators import classifiers as C
 from ..operators import metrics as M
 from ..operators import tuning
+from ..operators.forest import RunningVotes
 from ..session import scratch_dir
 from ..sources.splits import validate_splits
 from ..sources.tables import read_table
@@ -42,13 +43,15 @@ class Splits:
             d.unpersist()
 
 
-def load_splits(spark: SparkSession, folder: str) -> Splits:
+def load_splits(spark: SparkSession, folder: str, one_split: bool = False) -> Splits:
     """Validated train, validation and test rows with vector features.
 
+    ``one_split`` keeps samples with several rows as long as one split holds them.
+
     Train and validation rows are persisted because searches fit many
     models on them; ``release`` drops them once a job is done fitting.
     """
-    usable, rejected = validate_splits(read_table(spark, folder, "feature_splits"))
+    usable, rejected = validate_splits(read_table(spark, folder, "feature_splits"), one_split)
     vec = C.as_vectors(usable).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["split"]: r["count"] for r in vec.groupBy("split").count().collect()}
     parts = {}
@@ -105,10 +108,14 @@ def holdout_score(spark: SparkSession, folder: str, maxIter: float = 500,
     return spark.createDataFrame([(tr, va)], "train_auc double, validation_auc double")
 
 
+def _has_both_labels(rows: DataFrame) -> bool:
+    return rows.select("label").distinct().count() == 2
+
+
 def _objective(kind: str, s: Splits, fixed: dict, integer: tuple[str, ...] = ()):
     """Validation AUC of a fit, exact (ties half); NaN where a label is missing."""
     ranked = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    both = s.validation.select("label").distinct().count() == 2
+    both = _has_both_labels(s.validation)
 
     def run(params: dict) -> float:
         p = {**fixed, **params}
@@ -147,13 +154,16 @@ BOOSTED_BOUNDS = {"stepSize": (1e-5, 0.3), "subsamplingRate": (0.6, 1.0)}
 
 
 def logistic_search(spark: SparkSession, folder: str, init_points: int = 5,
-                    n_iter: int = 50) -> DataFrame:
-    """Bayesian search of the logistic penalties by validation AUC (the log)."""
+                    n_iter: int = 50, out_dir: str | None = None) -> DataFrame:
+    """Bayesian search of the logistic penalties by validation AUC; the trial log is kept in ``out_dir``."""
+    out_dir = out_dir or scratch_dir(spark, "logistic_trials")
     s = load_splits(spark, folder)
     res = tuning.bayes_search(_objective("logistic", s, {"maxIter": 500}), LOGISTIC_BOUNDS,
                               init_points, n_iter, batch=1)
     s.release()
-    return _trial_frame(spark, res, {"regParam": "reg_param", "elasticNetParam": "elastic_net_param"})
+    log = _trial_frame(spark, res, {"regParam": "reg_param", "elasticNetParam": "elastic_net_param"})
+    log.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(log.schema).parquet(out_dir)
 
 
 def _trial_frame(spark, res: tuning.SearchResult, names: dict[str, str]) -> DataFrame:
@@ -201,7 +211,7 @@ def _finish(spark, s: Splits, kind: str, params: dict, res: tuning.SearchResult
 def logistic_tuned_report(spark: SparkSession, folder: str, init_points: int = 5,
                           n_iter: int = 50, out_dir: str | None = None) -> DataFrame:
     """Tune the logistic penalties, refit on train, report on test."""
-    s = load_splits(spark, folder)
+    s = load_splits(spark, folder, one_split=True)
     res = tuning.bayes_search(_objective("logistic", s, {"maxIter": 500}), LOGISTIC_BOUNDS,
                               init_points, n_iter)
     b = res.best.params
@@ -235,7 +245,7 @@ def tuned_model_flags(spark: SparkSession, folder: str, init_points: int = 5,
 def tree_grid_report(spark: SparkSession, folder: str, depths=(2, 3, 4, 5, 6, 7, 8),
                      bins=(16, 32, 64), out_dir: str | None = None) -> DataFrame:
     """Grid-search a tree by validation AUC, refit the best, report on test."""
-    s = load_splits(spark, folder)
+    s = load_splits(spark, folder, one_split=True)
     res = _tree_grid(s, depths, bins)
     b = res.best.params
     out_dir = out_dir or scratch_dir(spark, "tree_report")
@@ -249,10 +259,20 @@ def tree_grid_report(spark: SparkSession, folder: str, depths=(2, 3, 4, 5, 6, 7,
 
 def forest_tuned_report(spark: SparkSession, folder: str, init_points: int = 5,
                         n_iter: int = 50, out_dir: str | None = None) -> DataFrame:
-    """Tune the forest size, refit on train, report ranked and 0/1 metrics."""
-    s = load_splits(spark, folder)
-    res = tuning.bayes_search(_objective("forest", s, {"seed": C.SEED}, ("numTrees",)),
-                              FOREST_BOUNDS, init_points, n_iter, integer=("numTrees",))
+    """Tune the forest size, refit on train, report ranked and 0/1 metrics.
+
+    A forest's trees don't depend on each other, so the first n trees of one
+    large forest are a forest of n trees. The search fits the largest size once
+    and reads every other size from its running votes.
+    """
+    s = load_splits(spark, folder, one_split=True)
+    out_dir = out_dir or scratch_dir(spark, "forest_report")
+    largest = C.fit("forest", s.train, numTrees=int(FOREST_BOUNDS["numTrees"][1]), seed=C.SEED)
+    votes = RunningVotes(largest, f"{out_dir}/largest_forest")
+    ranked, both = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0), _has_both_labels(s.validation)
+    res = tuning.bayes_search(
+        lambda p: ranked.evaluate(votes.score(s.validation, int(p["numTrees"]))) if both else float("nan"),
+        FOREST_BOUNDS, init_points, n_iter, integer=("numTrees",))
     n = int(round(res.best.params["numTrees"]))
     rep = _finish(spark, s, "forest", {"numTrees": n, "seed": C.SEED}, res, out_dir,
                   {"numTrees": "num_trees"})
@@ -264,7 +284,7 @@ def boosted_tuned_report(spark: SparkSession, folder: str, init_points: int = 5,
                          n_iter: int = 50, out_dir: str | None = None) -> DataFrame:
     """Tune boosted-tree step size and subsampling, refit, report on test."""
     fixed = {"maxDepth": 6, "maxBins": 40, "maxIter": 25, "seed": C.SEED}
-    s = load_splits(spark, folder)
+    s = load_splits(spark, folder, one_split=True)
     res = tuning.bayes_search(_objective("boosted_trees", s, fixed), BOOSTED_BOUNDS,
                               init_points, n_iter)
     b = res.best.params

@@ -14,7 +14,7 @@ from .. import ANALYTES
 from ..functions.columns import encode_label, encode_label_signed, clamp_negative
 from ..operators import clean, moments, order
 from ..session import scratch_dir
-from ..sources.tables import panel_scan, read_table
+from ..sources.tables import csv_panel_scan, panel_scan, read_table, write_panel_csv
 
 
 def raw_panels(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +67,17 @@ def write_clean_panels(spark: SparkSession, folder: str, out_dir: str | None = N
     return spark.read.parquet(out_dir)
 
 
+def import_panel_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export the raw panels as CSV, read the export back and write the clean panel table.
+
+    ``out_dir`` keeps the export (``csv``) and the clean table (``clean``), which is returned.
+    """
+    out_dir = out_dir or scratch_dir(spark, "csv_import")
+    write_panel_csv(raw_panels(spark, folder), f"{out_dir}/csv")
+    clean.clean_panel(csv_panel_scan(spark, f"{out_dir}/csv")).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
 def panel_features(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned panels as (sample_id, features array, label double)."""
     return clean.assemble_features(clean_panels(spark, folder))

@@ -10,7 +10,8 @@ sample.
 The duplicate check is a single aggregate per sample: the smallest and the
 largest row of a sample are equal exactly when the sample has one distinct
 row. ``min``/``max`` merge map-side, so a sample holding a third of the
-table costs no more than any other.
+table costs no more than any other. Reports that only mind samples under
+several splits can keep the others with ``one_split``.
 """
 
 from __future__ import annotations
@@ -33,21 +34,28 @@ def _row_problem() -> F.Column:
     )
 
 
-def validate_splits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (usable rows, rejected rows with a ``reason``)."""
+def validate_splits(raw: DataFrame, one_split: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Return (usable rows, rejected rows with a ``reason``).
+
+    A sample with several different rows is rejected; with ``one_split`` only
+    if they lie in more than one split.
+    """
     checked = raw.select("sample_id", "split", "features", "label",
                          _row_problem().alias("reason"))
     invalid = checked.filter(F.col("reason").isNotNull())
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
-    row = F.struct("split", "features", "label")
+    row = F.struct("split") if one_split else F.struct("split", "features", "label")
     per_sample = valid.groupBy("sample_id").agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"))
-    usable = per_sample.filter(F.col("lo") == F.col("hi")).select(
-        "sample_id", "lo.split", "lo.features", "lo.label")
     clashing = per_sample.filter(F.col("lo") != F.col("hi")).select("sample_id")
+    if one_split:
+        usable = valid.distinct().join(clashing, "sample_id", "left_anti")
+    else:
+        usable = per_sample.filter(F.col("lo") == F.col("hi")).select(
+            "sample_id", "lo.split", "lo.features", "lo.label")
     quarantined = (
         valid.join(clashing, "sample_id", "left_semi").distinct()
-        .withColumn("reason", F.lit("sample under more than one row"))
+        .withColumn("reason", F.lit(f"sample under more than one {'split' if one_split else 'row'}"))
     )
     rejected = invalid.unionByName(quarantined)
     return usable, rejected

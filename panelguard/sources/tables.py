@@ -6,8 +6,9 @@ Each reader takes the folder that holds the tables; a table ``name`` lives in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import ANALYTES
 from ..schema import TABLES
@@ -36,23 +37,36 @@ def panel_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+#: Column names of exported panels that differ from the table's own in more than case.
+CSV_NAMES = {"na": "NA."}
+#: Quotes are doubled inside quoted fields, which may hold line breaks; spaces belong to the text.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+
+
+def write_panel_csv(panels: DataFrame, path: str) -> None:
+    """Write panels as a CSV export with a header, analytes and call in capitals and empty fields for NULL."""
+    names = {a: CSV_NAMES.get(a, a.upper()) for a in [*ANALYTES, "cont"]}
+    panels.withColumnsRenamed(names).write.mode("overwrite").options(**_CSV, nullValue="", emptyValue="").csv(path)
+
+
 def csv_panel_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed panel CSV as exported by laboratory systems.
 
-    Column names are matched case-insensitively with any trailing dot removed
-    (``NA.`` becomes ``na``), empty, ``NA`` and ``NaN`` cells become NULL and
-    the analytes are cast to double by name. Other columns are kept as text.
+    Columns are found by their names in the header, in any order and case and with or
+    without a trailing dot (``NA.`` is ``na``). The sample number is a bigint, analytes
+    are doubles, and everything else is text, with its case and spaces. Empty, ``NA``
+    and ``NaN`` cells are NULL, as are analytes that are no number. Quoted fields may
+    hold commas, quotes and line breaks.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    renamed = raw.toDF(*[c.strip().rstrip(".").lower() for c in raw.columns])
-    missing = ["", "NA", "NaN", "nan"]
-    out = renamed
-    for a in ANALYTES:
-        if a in renamed.columns:
-            c = F.trim(F.col(a))
-            out = out.withColumn(
-                a, F.when(c.isin(missing), None).otherwise(c).try_cast("double")
-            )
-    if "sample_id" in out.columns:
-        out = out.withColumn("sample_id", F.col("sample_id").try_cast("bigint"))
-    return out
+    header = spark.read.options(**_CSV, multiLine=True, inferSchema=False).csv(path).columns
+    names = [c.strip().rstrip(".").lower() for c in header]
+    raw = spark.read.options(**_CSV, multiLine=True).schema(
+        StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])).csv(path)
+    kinds = {"sample_id": "bigint"} | dict.fromkeys(ANALYTES, "double")
+
+    def cell(i: int, name: str) -> Column:
+        text = F.col(f"c{i}")
+        known = F.when(~F.trim(text).isin("", "NA", "NaN"), text)
+        return (known.try_cast(kinds[name]) if name in kinds else known).alias(name)
+
+    return raw.select(*[cell(i, name) for i, name in enumerate(names)])

@@ -4,7 +4,7 @@ The stream reads the panel export with a declared schema, cleans each
 micro-batch with the batch recipe, scores it with a saved logistic network
 (a plain column expression, so it stays in generated code), and reduces the
 batch to one row per sample: the result with the latest ``resulted_at``
-(highest score on a tie, then the contaminated call).
+(on a tie the highest score, then the contaminated call, then the lowest site).
 
 "Latest" is a maximum, which is associative and commutative, so the output
 table is kept as one folder per micro-batch holding that batch's maxima,
@@ -51,10 +51,10 @@ def flag_rows(rows: DataFrame, score: Column) -> DataFrame:
 
 
 def latest_per_sample(flags: DataFrame) -> DataFrame:
-    """One row per sample: latest result, highest score on a tie."""
-    latest = F.max(F.struct("resulted_at", "score", "site_id", "flagged", "label")).alias("f")
+    """One row per sample: latest result; on a tie highest score, then label 1, then lowest site."""
+    latest = F.max(F.struct("resulted_at", "score", "label", (-F.col("site_id")).alias("site"), "flagged")).alias("f")
     return flags.groupBy("sample_id").agg(latest).select(
-        "sample_id", "f.site_id", "f.resulted_at", "f.score", "f.flagged", "f.label")
+        "sample_id", (-F.col("f.site")).alias("site_id"), "f.resulted_at", "f.score", "f.flagged", "f.label")
 
 
 def run_flag_stream(spark: SparkSession, folder: str, out_dir: str,
@@ -140,6 +140,6 @@ s AS (SELECT c.*, 1.0 / (1.0 + exp(-(n.bias[1]
         + n.weights[5] * (cret - n.in_mean[5]) / n.in_std[5] + n.weights[6] * (glu - n.in_mean[6]) / n.in_std[6]
         + n.weights[7] * (k - n.in_mean[7]) / n.in_std[7] + n.weights[8] * (na - n.in_mean[8]) / n.in_std[8]))) AS score
       FROM c CROSS JOIN n),
-o AS (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY resulted_at DESC, score DESC, site_id DESC, score > 0.5 DESC, label DESC) AS rn FROM s)
+o AS (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY resulted_at DESC, score DESC, label DESC, site_id) AS rn FROM s)
 SELECT sample_id, site_id, resulted_at, score, score > 0.5 AS flagged, label FROM o WHERE rn = 1
 """
