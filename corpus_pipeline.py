@@ -22,11 +22,16 @@ from panelguard.llm.tokens import tokenizer_definition
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters.
 
-    Texts with letters stay even if too few documents are labelled to name their language.
+    Documents without a ``lang`` get the predicted one. Texts with letters stay even if
+    too few documents are labelled to name their language.
     """
     model = train_languages(docs.select("text", "lang"))
     told = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
-    return predict_languages(docs, model).where(told).select(docs.columns)
+    # The other columns travel apart, so that none clashes with the prediction's.
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
+    named = predict_languages(docs.select("text", others), model).where(told)
+    lang = F.coalesce("others.lang", F.nullif("lang_pred", F.lit(UNDETERMINED))).alias("lang")
+    return named.select(*(lang if name == "lang" else "text" if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
