@@ -10,17 +10,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ANALYTES
-from ..functions.columns import all_present, clamp_negative
+from ..functions.columns import all_present, clamp_negative, portable_hash
 from ..operators import classifiers as C
 from ..operators import metrics as M
 from ..operators import tuning
 from ..operators.forest import RunningVotes
+from ..operators.ml_stages import fit_panel_pipeline
 from ..session import scratch_dir
 from ..sources.splits import validate_splits
 from ..sources.tables import read_table
@@ -242,6 +244,20 @@ def tuned_model_flags(spark: SparkSession, folder: str, init_points: int = 5,
     return spark.read.parquet(f"{out_dir}/flags")
 
 
+def saved_pipeline_flags(spark: SparkSession, folder: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Fit one pipeline from raw panels to scores, save it, and flag every raw panel with the saved copy.
+
+    A hashed fifth of the samples is never trained on (``held_out``), so the flags can
+    be judged on it. ``params`` override those of the logistic regression.
+    """
+    out_dir = out_dir or scratch_dir(spark, "panel_pipeline")
+    raw = read_table(spark, folder, "panel_results").withColumn("held_out", portable_hash("4321", "sample_id") % 100 < 20)
+    fit_panel_pipeline(raw.filter("NOT held_out"), keep=("sample_id", "resulted_at", "held_out"), **{**C.LOGISTIC, **params}) \
+        .write().overwrite().save(out_dir)
+    scored = C.score(PipelineModel.load(out_dir), raw, keep=["sample_id", "resulted_at", "held_out", "label"])
+    return scored.select("sample_id", "resulted_at", "held_out", F.col("label").cast("bigint").alias("label"), "score", (F.col("prediction") == 1).alias("flagged"))
+
+
 def tree_grid_report(spark: SparkSession, folder: str, depths=(2, 3, 4, 5, 6, 7, 8),
                      bins=(16, 32, 64), out_dir: str | None = None) -> DataFrame:
     """Grid-search a tree by validation AUC, refit the best, report on test."""
