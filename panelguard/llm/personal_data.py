@@ -31,7 +31,7 @@ DIGIT_RUN = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A web or file address that carries a user name, and a mail or telephone link.
 CREDENTIAL_ADDRESS = re.compile(r"://[^\s/@:]+(?::[^\s/@]*)?@[^\s/\"'<>]+")
-ACCOUNT_VALUE = re.compile(r"(?:\s*(?:no\.?|number|nr\.?))?\s*[:=#]?\s*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[0-9](?:[ -]?[0-9]){5,19})\b")
+ACCOUNT_VALUE = re.compile(r"(?:\s*+(?:no\.?|number|nr\.?))?+\s*+[:=#]?+\s*+([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[0-9](?:[ -]?[0-9]){5,19})\b")
 SECRET_VALUE = re.compile(r"\s*[:=]\s*[\"']?([A-Za-z0-9_\-+/.]{8,})")
 
 ACCOUNT_CUES = ("iban", "account", "konto", "cuenta", "compte", "ssn", "passport")

@@ -1,6 +1,7 @@
 """The corpus pipeline as a whole, on small invented documents and benchmark items."""
 
 import random
+import time
 
 import pytest
 
@@ -54,3 +55,12 @@ def test_no_documents(spark):
     spark.createDataFrame([], DOCUMENT).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_white_space_after_a_cue_takes_linear_time():
+    from panelguard.llm.personal_data import ACCOUNT_VALUE
+
+    start = time.process_time()
+    assert ACCOUNT_VALUE.match(" " * 2_000_000) is None
+    assert time.process_time() - start < 5
+    assert ACCOUNT_VALUE.match(" no. : 12 34-56 78")[1] == "12 34-56 78"
