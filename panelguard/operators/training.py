@@ -1,6 +1,7 @@
 """Spark side of the neural jobs: scoring with saved networks and training.
 
-Scoring runs the NumPy forward pass inside ``mapInPandas`` on Arrow batches.
+Scoring runs the NumPy forward pass in an Arrow function: only the inputs'
+column travels to Python, as one flat buffer per batch.
 
 Training is data parallel (McMahan et al. 2017): rows are hash-partitioned
 into a number of tasks proportional to the row count and persisted; each
@@ -24,12 +25,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import ship_code
 from ..functions.random import np_uniform
@@ -64,19 +65,15 @@ def _stack(col: pd.Series, width: int) -> np.ndarray:
 
 
 def apply_net(df: DataFrame, net: Net, in_col: str, out_col: str, width: int) -> DataFrame:
-    """Add ``out_col``: the network's output array for the ``in_col`` array."""
-    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.ArrayType(T.DoubleType()))])
-
-    def run(batches: Iterator[pd.DataFrame]):
-        for pdf in batches:
-            x = _stack(pdf[in_col], width)
-            y = net.predict(x) if len(x) else np.zeros((0, net.sizes[-1]))
-            pdf = pdf.copy()
-            pdf[out_col] = list(y)
-            yield pdf
+    """Add ``out_col``: the network's output array for the ``in_col`` array of ``width`` numbers."""
+    def run(inputs: pa.Array) -> pa.Array:
+        x = inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        y = net.predict(x) if len(x) else np.zeros((0, net.sizes[-1]))
+        ends = np.arange(len(y) + 1, dtype="int32") * y.shape[1]
+        return pa.ListArray.from_arrays(ends, np.ascontiguousarray(y, dtype=float).ravel())
 
     ship_code(df.sparkSession)
-    return df.mapInPandas(run, schema)
+    return df.withColumn(out_col, F.arrow_udf(run, "array<double>")(F.col(in_col).cast("array<double>")))
 
 
 def sum_chunks(parts: DataFrame) -> dict[int, np.ndarray]:
@@ -85,11 +82,11 @@ def sum_chunks(parts: DataFrame) -> dict[int, np.ndarray]:
     return {int(r["chunk"]): r["s"].toArray() for r in agg.collect()}
 
 
-def _chunks(vec: np.ndarray) -> list[tuple[int, list[float]]]:
+def chunks(vec: np.ndarray) -> list[tuple[int, list[float]]]:
     return [(i // CHUNK, vec[i:i + CHUNK].tolist()) for i in range(0, len(vec), CHUNK)]
 
 
-def _join_chunks(sums: dict[int, np.ndarray]) -> np.ndarray:
+def join_chunks(sums: dict[int, np.ndarray]) -> np.ndarray:
     keys = sorted(k for k in sums if k >= 0)
     return np.concatenate([sums[k] for k in keys]) if keys else np.zeros(0)
 
@@ -169,7 +166,7 @@ def train_mlp(frame: DataFrame, cfg: MlpConfig) -> tuple[Net, list[tuple[int, fl
         if not train:
             break
         n_tr = stats[1]
-        state = _join_chunks(sums) / max(n_tr, 1.0)
+        state = join_chunks(sums) / max(n_tr, 1.0)
         steps = int(round(state[3 * size]))
         state = state.astype(cfg.dtype)
         net = net.with_flat(state[:size])
@@ -207,7 +204,7 @@ def _epoch_job(frame: DataFrame, net: Net, opt: Adam, cfg: MlpConfig, epoch: int
             trained, _ = sgd_epoch(net, local, xt, yt, cfg.batch, dropout, cfg.l2, rng)
             n = float(len(xt))
             vec = np.concatenate([trained.flat() * n, local.m * n, local.v * n, [local.t * n]])
-            out += _chunks(vec)
+            out += chunks(vec)
         yield pd.DataFrame({"chunk": [c for c, _ in out], "vec": [v for _, v in out]})
 
     ship_code(frame.sparkSession)
@@ -235,9 +232,9 @@ def gradient_sum(df: DataFrame, fn: Callable[[pd.DataFrame], tuple[np.ndarray, l
         if len(pdf) == 0:
             return
         grad, stats = fn(pdf)
-        rows = [(-1, list(map(float, stats)))] + _chunks(np.asarray(grad, dtype=float))
+        rows = [(-1, list(map(float, stats)))] + chunks(np.asarray(grad, dtype=float))
         yield pd.DataFrame({"chunk": [c for c, _ in rows], "vec": [v for _, v in rows]})
 
     ship_code(df.sparkSession)
     sums = sum_chunks(df.mapInPandas(run, "chunk int, vec array<double>"))
-    return _join_chunks(sums), sums.get(-1, np.zeros(0))
+    return join_chunks(sums), sums.get(-1, np.zeros(0))
