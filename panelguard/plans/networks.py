@@ -7,6 +7,8 @@ on its first layer) so a reloaded network scores raw rows the same way.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from ..session import scratch_dir
 from ..sources.splits import WIDTH
 from ..sources.tables import read_table
 from .extract import load_usable_splits
-from .panel import clean_panels
+from .panel import identified_panels
 
 SMALL = TR.MlpConfig(hidden=(128, 64), dropout=0.5, l2=0.01, lr=1e-3, batch=32)
 DEEP = TR.MlpConfig(hidden=(128, 64, 32), dropout=0.5, l2=0.01, lr=0.01, batch=32)
@@ -130,12 +132,12 @@ def load_network(spark: SparkSession, path: str) -> Net:
 # ---- reports ----------------------------------------------------------------
 
 def _split_metrics(scored: DataFrame) -> DataFrame:
-    """Per split: auc, sensitivity, specificity, ppv, npv, accuracy (unrounded)."""
+    """Per split: n_rows, auc, sensitivity, specificity, ppv, npv, accuracy (unrounded)."""
     hist = M.materialize(M.score_histogram(scored, ["split"]), ["split"])
     conf = M.confusion_from_histogram(hist, ["split"], 0.5)
     auc = M.auc_from_histogram(hist, ["split"]).select("split", "auc")
     return conf.join(auc, "split").select(
-        "split", "auc", M.sensitivity().alias("sensitivity"), M.specificity().alias("specificity"),
+        "split", (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_rows"), "auc", M.sensitivity().alias("sensitivity"), M.specificity().alias("specificity"),
         M.ppv().alias("ppv"), M.npv().alias("npv"), M.accuracy().alias("accuracy"))
 
 
@@ -145,44 +147,54 @@ def _auc_of(net: Net, rows: DataFrame) -> float:
     return float("nan") if r is None or r["auc"] is None else float(r["auc"])
 
 
-def small_net_report(spark: SparkSession, folder: str, init_points: int = 5, n_iter: int = 30,
-                     out_dir: str | None = None) -> DataFrame:
-    """Clean, standardize, split 60/20/20, tune and train the small net, report by split."""
-    out_dir = out_dir or scratch_dir(spark, "small_net")
-    panels = clean_panels(spark, folder)
+def _tuned_report(spark: SparkSession, folder: str, base: TR.MlpConfig, bounds: dict[str, tuple[float, float]],
+                  init_points: int, n_iter: int, out_dir: str) -> DataFrame:
+    """Clean, standardize and split the panels 60/20/20, tune a network on validation AUC, report the best by split.
+
+    ``out_dir`` keeps the splits, the trial log, the best network and its test scores.
+    """
+    panels = identified_panels(spark, folder)
     m = MO.fit_moments(panels)
-    std = MO.standardize(panels, m)
-    split = order.exact_split(std, order.floor_test_val)
+    split = order.exact_split(MO.standardize(panels, m), order.floor_test_val, key="identity").drop("identity")
     split.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
-    rows = spark.read.parquet(f"{out_dir}/splits").withColumn(
-        "x", F.array(*[F.col(a) for a in ANALYTES]))
-    train = rows.filter(F.col("split") == "train")
-    val = rows.filter(F.col("split") == "validation")
-    frame = TR.training_frame(train, val)
+    rows = spark.read.parquet(f"{out_dir}/splits").withColumn("x", F.array(*ANALYTES))
+    validation = rows.filter("split = 'validation'").select("x", "label").persist()
+    frame = TR.training_frame(rows.filter("split = 'train'"), rows.filter("split = 'validation'"), rows_per_task=base.rows_per_task)
+    nets: dict[tuple[float, float], Net] = {}
 
     def objective(p: dict) -> float:
-        cfg = TR.MlpConfig(**{**SMALL.__dict__, "lr": p["lr"], "l2": p["weightReg"]})
-        net, _ = TR.train_mlp(frame, cfg)
-        return _auc_of(net, val)
-
-    res = tuning.bayes_search(objective, {"lr": (1e-5, 0.01), "weightReg": (0.0, 0.5)},
-                              init_points, n_iter)
-    best = res.best.params
-    net, _ = TR.train_mlp(frame, TR.MlpConfig(**{**SMALL.__dict__, "lr": best["lr"],
-                                                 "l2": best["weightReg"]}))
+        net, _ = TR.train_mlp(frame, replace(base, lr=p["lr"], l2=p["weightReg"]))
+        nets[p["lr"], p["weightReg"]] = net
+        return _auc_of(net, validation)
+
+    res = tuning.bayes_search(objective, bounds, init_points, n_iter)
+    net = nets[res.best.params["lr"], res.best.params["weightReg"]]
     frame.unpersist()
-    spark.createDataFrame([(t.trial, t.params["lr"], t.params["weightReg"], t.objective)
-                           for t in res.trials],
-                          "trial int, lr double, weight_reg double, objective double") \
+    validation.unpersist()
+    spark.createDataFrame([(t.trial, t.params["lr"], t.params["weightReg"], t.objective, t is res.best) for t in res.trials],
+                          "trial int, lr double, weight_reg double, objective double, best boolean") \
         .write.mode("overwrite").parquet(f"{out_dir}/trials")
     # The saved network carries the moments, so it scores raw analytes.
     save_network(spark, _with_moments(net, m), f"{out_dir}/network")
     scored = TR.score_rows(rows, net, "x", 8, keep=["sample_id", "split", "label"])
-    scored.filter(F.col("split") == "test").select("sample_id", "score", "label") \
-        .write.mode("overwrite").parquet(f"{out_dir}/test_scores")
+    scored.filter("split = 'test'").select("sample_id", "score", "label").write.mode("overwrite").parquet(f"{out_dir}/test_scores")
     return _split_metrics(scored)
 
 
+def small_net_report(spark: SparkSession, folder: str, init_points: int = 5, n_iter: int = 30,
+                     out_dir: str | None = None) -> DataFrame:
+    """Tune and train the small network on the panels and report it by split."""
+    return _tuned_report(spark, folder, SMALL, {"lr": (1e-5, 0.01), "weightReg": (0.0, 0.5)}, init_points, n_iter,
+                         out_dir or scratch_dir(spark, "small_net")).drop("n_rows")
+
+
+def deep_net_tuned_report(spark: SparkSession, folder: str, init_points: int = 5, n_iter: int = 50,
+                          out_dir: str | None = None) -> DataFrame:
+    """Tune and train the deeper network on the panels and report it, with row counts, by split."""
+    return _tuned_report(spark, folder, DEEP, {"lr": (1e-4, 0.1), "weightReg": (0.0, 0.5)}, init_points, n_iter,
+                         out_dir or scratch_dir(spark, "deep_net"))
+
+
 def wide_net_augmented_report(spark: SparkSession, folder: str, mixture_id: int = 504,
                               m: int | None = None, out_dir: str | None = None,
                               max_epochs: int = 100) -> DataFrame:
@@ -191,8 +203,7 @@ def wide_net_augmented_report(spark: SparkSession, folder: str, mixture_id: int
     from ..operators import mixture as X
 
     out_dir = out_dir or scratch_dir(spark, "wide_net")
-    panels = clean_panels(spark, folder)
-    split = order.exact_split(panels, order.rounded_train_val)
+    split = order.exact_split(identified_panels(spark, folder), order.rounded_train_val, key="identity").drop("identity")
     split.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
     rows = spark.read.parquet(f"{out_dir}/splits")
     train_real = rows.filter(F.col("split") == "train")
@@ -221,4 +232,4 @@ def wide_net_augmented_report(spark: SparkSession, folder: str, mixture_id: int
     scored = TR.score_rows(raw, reloaded, "x", 8, keep=["sample_id", "split", "label"])
     scored.filter(F.col("split") == "test").select("sample_id", "score", "label") \
         .write.mode("overwrite").parquet(f"{out_dir}/test_scores")
-    return _split_metrics(scored)
+    return _split_metrics(scored).drop("n_rows")
