@@ -185,6 +185,15 @@ def log_loss_from_histogram(hist: DataFrame, by: list[str], eps: float = 1e-7) -
     return out if by else out.drop("_all")
 
 
+def rates_by(scored: DataFrame, by: list[str], threshold: float = 0.5) -> DataFrame:
+    """Per group of scored rows: ``n_rows``, ``n_positive``, ``auc``, ``sensitivity`` and ``specificity``, NULL where undefined."""
+    hist = materialize(score_histogram(scored, by), by)
+    counts = confusion_from_histogram(hist, by, threshold).select(
+        *by, _n(None).alias("n_rows"), (F.col("tp") + F.col("fn")).alias("n_positive"), sensitivity().alias("sensitivity"), specificity().alias("specificity"))
+    auc = auc_from_histogram(hist, by).select(*by, "auc")
+    return counts.join(auc, by).select(*by, "n_rows", "n_positive", "auc", "sensitivity", "specificity")
+
+
 # ---- rates from confusion counts -------------------------------------------
 
 def _n(c: DataFrame) -> Column:

@@ -34,6 +34,11 @@ def _row_problem() -> F.Column:
     )
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Rows with a known split, eight numbers and a label, exact repeats once; samples may have several."""
+    return raw.select("sample_id", "split", "features", "label").filter(_row_problem().isNull()).distinct()
+
+
 def validate_splits(raw: DataFrame, one_split: bool = False) -> tuple[DataFrame, DataFrame]:
     """Return (usable rows, rejected rows with a ``reason``).
 
