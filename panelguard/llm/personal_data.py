@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelguard.llm.tables import prepare, read
@@ -98,7 +98,8 @@ def find_personal_data(text: str) -> dict[str, list[Span]]:
             match = DOTTED_NUMBERS.match(text, start)
             if match:
                 free[kind] = match.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+                parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+                if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                     found[kind].append(match.span())
         elif kind == "card":
             match = DIGIT_RUN.match(text, at)
@@ -177,8 +178,13 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, spans and a digest of the personal data in every document."""
     found = personal_data(read(spark, folder, "documents"))
-    listed = lambda kinds: F.array_join(F.concat(*(
-        F.transform(k, lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds)), ",")
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda span: F.concat_ws(":", F.lit(kind), span["start"], span["end"]))
+
+    def listed(kinds: tuple[str, ...]) -> Column:
+        return F.array_join(F.concat(*map(named, kinds)), ",")
+
     return found.select(
         "doc_id", *(F.size(k).cast("bigint").alias(f"n_{k}") for k in BASE_KINDS),
         F.sha2(listed(BASE_KINDS), 256).alias("base_sha256"), listed(KINDS).alias("spans"))

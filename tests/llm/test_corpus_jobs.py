@@ -1,5 +1,6 @@
 """Each corpus job against a plain version, an exact round trip or held-out accuracy, with odd rows."""
 
+import hashlib
 import os
 import random
 import sys
@@ -119,6 +120,16 @@ def test_personal_data(spark):
     assert personal_data.personal_data(docs).where("doc_id = 2").first().email == []
 
 
+def test_personal_data_is_listed_by_kind(spark, tmp_path):
+    """All addresses and numbers here are made up for the test."""
+    texts = ["a.b@c.example, c@d.example, 10.0.0.1 and +1 (555) 010-7788", None, "0" * 5000 + "1.2.3.4"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = ["email:0:13,email:15:26,ip:28:36,phone:41:58", "", "ip:0:5007"]
+    assert [r.spans for r in rows] == listed
+    assert [r.base_sha256 for r in rows] == [hashlib.sha256(t.encode()).hexdigest() for t in listed]
+
+
 def test_languages_held_out(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = language.document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
