@@ -75,3 +75,10 @@ def test_score_table_rows_and_range(spark, sf0001):
     r = out.agg(F.min("score"), F.max("score"), F.count("*")).first()
     assert 0.0 <= r[0] <= r[1] <= 1.0 and r[2] > 0
     assert out.groupBy("sample_id", "split").count().filter("count > 1").count() == 0
+
+
+def test_training_has_a_task_for_each_core_at_most(spark):
+    rows = spark.range(100).selectExpr("id AS sample_id", "array(1D) AS x", "id % 2 AS label")
+    frame = TR.training_frame(rows, None, rows_per_task=2)
+    assert frame.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    frame.unpersist()
