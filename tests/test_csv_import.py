@@ -1,6 +1,7 @@
 """CSV export and import of raw panels: nothing in a text field splits or shifts a row."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from panelguard.operators.clean import clean_panel
 from panelguard.plans import panel
 from panelguard.schema import PANEL_RESULTS
 from panelguard.session import scratch_dir
+from panelguard.sources import tables
 from panelguard.sources.tables import csv_panel_scan, write_panel_csv
 
 COLUMNS = ["sample_id", *ANALYTES, "label"]
@@ -45,3 +47,11 @@ def test_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "panel.csv").write_text('CONT,NA.,other,K,GLU,CRET,CO2,CL,CA,BUN,sample_id\n"NO",140,"x\n,y",4,NaN,1,24,100,9,12,1\n NO,141,,4.5,90,1,24,100,-1,12,2\n')
     got = clean_panel(csv_panel_scan(spark, str(tmp_path / "panel.csv"))).collect()
     assert [tuple(r) for r in got] == [(2, 12.0, 0.0, 100.0, 24.0, 1.0, 90.0, 4.5, 141.0, 1)]
+
+
+def test_export_is_split_into_files(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 500)
+    got = panel.import_panel_csv(spark, sf0001, str(tmp_path))
+    assert len(list(Path(tmp_path, "csv").glob("*.csv"))) >= panel.raw_panels(spark, sf0001).count() / 500
+    clean = panel.clean_panels(spark, sf0001)
+    assert got.exceptAll(clean).count() == clean.exceptAll(got).count() == 0
