@@ -52,3 +52,8 @@ def test_saved_model_flags_every_complete_panel(spark, sf0001):
     flags = models.tuned_model_flags(spark, sf0001, init_points=2, n_iter=1)
     assert flags.count() == clean_panels(spark, sf0001).count()
     assert flags.where("flagged != (score > 0.5) or score not between 0 and 1").count() == 0
+
+
+def test_fits_of_large_tables_have_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [models.fit_tasks(spark, n) for n in (0, 50_000, 50_001, 250_000 * cores, 250_000 * 60)] == [1, 1, 2, cores, 60]
