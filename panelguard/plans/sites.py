@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import ANALYTES
 from ..functions.columns import all_present, clamp_negative, encode_label
+from ..operators.tasks import in_tasks
 from ..sources.tables import read_table
 
 
@@ -44,8 +45,12 @@ FROM c GROUP BY site_id, month
 """
 
 
+#: Whole rows that one task compares with each other before copies are dropped across tasks.
+ROWS_PER_TASK = 250_000
+
+
 def site_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_table(spark, folder, "panel_results").distinct()
+    raw = in_tasks(read_table(spark, folder, "panel_results"), ROWS_PER_TASK).distinct()
     ca = F.when(F.col("ca") < 0, F.lit(0.0)).otherwise(F.col("ca"))
     kept = all_present(["bun", "cl", "co2", "cret", "glu", "k", "na"]) & ca.isNotNull() & ~F.isnan(ca)
     per_site = raw.groupBy("site_id").agg(

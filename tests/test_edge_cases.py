@@ -12,6 +12,7 @@ from panelguard.operators import metrics as M
 from panelguard.operators import moments as MO
 from panelguard.operators import order
 from panelguard.operators.trials import best_trial
+from panelguard.plans import sites
 
 
 def test_encode_label_exact_no_only(spark):
@@ -173,3 +174,9 @@ def test_best_trial_earliest_on_tie(spark):
         "search_id long, trial int, model_kind string, params array<struct<name:string,value:double>>, "
         "objective double, status string")
     assert best_trial(df).first()["trial"] == 1
+
+
+def test_site_rates_do_not_depend_on_tasks(spark, sf0001, monkeypatch):
+    whole = sorted(map(tuple, sites.site_flag_rates(spark, sf0001).collect()))
+    monkeypatch.setattr(sites, "ROWS_PER_TASK", 300)
+    assert sorted(map(tuple, sites.site_flag_rates(spark, sf0001).collect())) == whole
