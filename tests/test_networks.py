@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelguard.operators import training as TR
-from panelguard.operators.network import Adam, backward, bce, flat_grad, forward_train, init_net
+from panelguard.operators.network import Adam, backward, bce, flat_grad, forward_train, init_net, kept_by_dropout
 
 
 def _loss(net, x, y):
@@ -82,3 +82,13 @@ def test_training_has_a_task_for_each_core_at_most(spark):
     frame = TR.training_frame(rows, None, rows_per_task=2)
     assert frame.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     frame.unpersist()
+
+
+def test_dropout_keeps_its_share_and_the_mean():
+    rng = np.random.default_rng(4)
+    for rate in (0.2, 0.5):
+        assert kept_by_dropout(rng, (2000, 101), rate).mean() == pytest.approx(1 - rate, abs=0.01)
+        net = init_net([1, 4000, 1], seed=1, dtype=np.float32)
+        x = np.ones((200, 1), dtype=np.float32)
+        dropped, whole = (forward_train(net, x, [r], rng).inputs[1] for r in (rate, 0.0))
+        assert dropped.dtype == np.float32 and dropped.mean() == pytest.approx(whole.mean(), rel=0.01)
