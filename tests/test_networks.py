@@ -1,5 +1,9 @@
 """Network arithmetic: gradients, saved-network scoring, partition sums."""
 
+import os
+import tempfile
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +88,22 @@ def test_training_has_a_task_for_each_core_at_most(spark):
     frame.unpersist()
 
 
+def test_epochs_leave_no_shuffled_parameters(spark):
+    def bytes_on_disk():
+        files = Path(os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir())).glob("blockmgr-*/*/shuffle_*.data")
+        return sum(f.stat().st_size for f in files)
+
+    rows = spark.range(64).selectExpr("id AS sample_id", "array(id / 64D) AS x", "id % 2 AS label")
+    frame = TR.training_frame(rows, None, rows_per_task=16)
+    frame.count()
+    before = bytes_on_disk()
+    with TR.removed_shuffles(spark):
+        TR.train_mlp(frame, TR.MlpConfig(hidden=(256, 256), max_epochs=4, patience=9, monitor="train", width=1))
+    assert bytes_on_disk() < before + 1e6
+    assert spark.conf.get(TR.SHUFFLE_CLEANUP) == "false"
+    frame.unpersist()
+
+
 def test_dropout_keeps_its_share_and_the_mean():
     rng = np.random.default_rng(4)
     for rate in (0.2, 0.5):
