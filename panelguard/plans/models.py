@@ -31,10 +31,13 @@ from ..sources.tables import read_table
 #: Rows of eight numbers that one task of a fit reads at least, and at most once every core has a task.
 ROWS_PER_TASK = 50_000, 250_000
 
+#: The same for a search of logistic regressions. They pack rows into blocks of numbers, so a task holds more of them, and take hundreds of iterations.
+LOGISTIC_ROWS_PER_TASK = 50_000, 1_500_000
 
-def fit_tasks(spark: SparkSession, n_rows: int) -> int:
+
+def fit_tasks(spark: SparkSession, n_rows: int, rows_per_task: tuple[int, int] = ROWS_PER_TASK) -> int:
     """Tasks to read ``n_rows`` in. Every task of every iteration reports to the driver, so there are no more than needed."""
-    least, most = (-(-n_rows // size) for size in reversed(ROWS_PER_TASK))
+    least, most = (-(-n_rows // size) for size in reversed(rows_per_task))
     return max(1, least, min(most, spark.sparkContext.defaultParallelism))
 
 
@@ -51,7 +54,7 @@ class Splits:
             d.unpersist()
 
 
-def load_splits(spark: SparkSession, folder: str, one_split: bool = False) -> Splits:
+def load_splits(spark: SparkSession, folder: str, one_split: bool = False, rows_per_task: tuple[int, int] = ROWS_PER_TASK) -> Splits:
     """Validated train, validation and test rows with vector features.
 
     ``one_split`` keeps samples with several rows as long as one split holds them.
@@ -66,7 +69,7 @@ def load_splits(spark: SparkSession, folder: str, one_split: bool = False) -> Sp
     for name in ("train", "validation", "test"):
         parts[name] = vec.filter(F.col("split") == F.lit(name)).drop("split")
         if name != "test":
-            parts[name] = parts[name].coalesce(fit_tasks(spark, sizes.get(name, 0))).persist(StorageLevel.MEMORY_AND_DISK)
+            parts[name] = parts[name].coalesce(fit_tasks(spark, sizes.get(name, 0), rows_per_task)).persist(StorageLevel.MEMORY_AND_DISK)
     return Splits(vec, parts["train"], parts["validation"], parts["test"], rejected)
 
 
@@ -164,7 +167,7 @@ def logistic_search(spark: SparkSession, folder: str, init_points: int = 5,
                     n_iter: int = 50, out_dir: str | None = None) -> DataFrame:
     """Bayesian search of the logistic penalties by validation AUC; the trial log is kept in ``out_dir``."""
     out_dir = out_dir or scratch_dir(spark, "logistic_trials")
-    s = load_splits(spark, folder)
+    s = load_splits(spark, folder, rows_per_task=LOGISTIC_ROWS_PER_TASK)
     res = tuning.bayes_search(_objective("logistic", s, {"maxIter": 500}), LOGISTIC_BOUNDS,
                               init_points, n_iter, batch=1)
     s.release()
@@ -218,7 +221,7 @@ def _finish(spark, s: Splits, kind: str, params: dict, res: tuning.SearchResult
 def logistic_tuned_report(spark: SparkSession, folder: str, init_points: int = 5,
                           n_iter: int = 50, out_dir: str | None = None) -> DataFrame:
     """Tune the logistic penalties, refit on train, report on test."""
-    s = load_splits(spark, folder, one_split=True)
+    s = load_splits(spark, folder, one_split=True, rows_per_task=LOGISTIC_ROWS_PER_TASK)
     res = tuning.bayes_search(_objective("logistic", s, {"maxIter": 500}), LOGISTIC_BOUNDS,
                               init_points, n_iter)
     b = res.best.params

@@ -57,3 +57,4 @@ def test_saved_model_flags_every_complete_panel(spark, sf0001):
 def test_fits_of_large_tables_have_few_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [models.fit_tasks(spark, n) for n in (0, 50_000, 50_001, 250_000 * cores, 250_000 * 60)] == [1, 1, 2, cores, 60]
+    assert models.fit_tasks(spark, 1_500_000 * 60, models.LOGISTIC_ROWS_PER_TASK) == 60
