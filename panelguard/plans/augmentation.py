@@ -10,12 +10,16 @@ from ..functions.columns import repair_label
 from ..operators import classifiers as C
 from ..operators import metrics as M
 from ..operators import mixture as X
+from ..operators.tasks import in_tasks
 from ..session import scratch_dir
 from ..sources.splits import validate_splits
 from ..sources.tables import read_table
 
 REAL, AUGMENTED = "real", "augmented"
 
+#: Rows that one task of a forest fit reads. A fit keeps a number for every tree with each row, in each of its steps.
+ROWS_PER_TASK = 250_000
+
 
 def augmented_training_rows(spark: SparkSession, train: DataFrame, k: int, seed: int = X.SEED) -> DataFrame:
     """Training rows (features, label 0 or 1) and as many drawn from a mixture fitted to them, told apart by ``origin``.
@@ -42,7 +46,7 @@ def augmentation_gain(spark: SparkSession, folder: str, k: int = 2, out_dir: str
     usable = validate_splits(read_table(spark, folder, "feature_splits"))[0].persist()
     table = augmented_training_rows(spark, usable.filter("split = 'train'"), k)
     table.write.mode("overwrite").parquet(f"{out_dir}/train")
-    table = C.as_vectors(spark.read.schema(table.schema).parquet(f"{out_dir}/train")).persist()
+    table = C.as_vectors(in_tasks(spark.read.schema(table.schema).parquet(f"{out_dir}/train"), ROWS_PER_TASK)).persist()
     test = C.as_vectors(usable.filter("split = 'test'")).persist()
     sizes = {REAL: table.filter(F.col("origin") == REAL).count(), AUGMENTED: table.count()}
     scored = None

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from panelguard.operators import classifiers as C
 from panelguard.operators.tasks import in_tasks
+from panelguard.plans import augmentation
 
 
 def _sizes(rows):
@@ -13,3 +15,16 @@ def test_one_large_file_among_small_ones_is_dealt_anew(spark):
     uneven = spark.range(0, 900, 1, 1).union(spark.range(900, 910, 1, 9))
     dealt = in_tasks(uneven, 100)
     assert max(_sizes(dealt)) <= 110 and dealt.distinct().count() == 910
+
+
+def test_forests_on_augmented_rows_read_bounded_tasks(spark, sf0001, monkeypatch):
+    fit, seen = C.fit, []
+
+    def watched(kind, rows, **params):
+        seen.append(max(_sizes(rows)))
+        return fit(kind, rows, **params)
+
+    monkeypatch.setattr(augmentation, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(C, "fit", watched)
+    assert augmentation.augmentation_gain(spark, sf0001, k=1, numTrees=3).count() == 2
+    assert len(seen) == 2 and max(seen) <= 60
